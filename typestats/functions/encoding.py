@@ -46,7 +46,7 @@ def join_counters(s: Column, width: int = 4) -> Column:
     """A counters struct back to comma-joined text, stopping before the first null field."""
     fields = [s[f"field_{i}"].cast("string") for i in range(width)]
     out = F.lit(None).cast("string")
-    for n in range(width, 0, -1):
+    for n in range(1, width + 1):
         cond = F.lit(True)
         for i in range(n):
             cond = cond & fields[i].isNotNull()
