@@ -386,4 +386,7 @@ ORACLES: dict[str, str] = {
     "normalized_export": NORMALIZED_EXPORT,
     "column_cardinality": COLUMN_CARDINALITY,
     "constant_column_profile": CONSTANT_COLUMN_PROFILE,
+    # the streaming fold ends at exactly the batch merge and its summary
+    "incremental_merge": MERGE_INTO_ARCHIVE,
+    "incremental_summary": RECENT_SUMMARY,
 }
