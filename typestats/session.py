@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# A join side is broadcast only when its measured size at run time is below this.
+ADAPTIVE_BROADCAST_LIMIT = "32MB"
+
+
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "typestats", driver_memory: str = "16g"
 ) -> SparkSession:
@@ -20,6 +24,8 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.constraintPropagation.enabled", "false")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", ADAPTIVE_BROADCAST_LIMIT)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -65,5 +71,14 @@ def tune(spark: SparkSession) -> None:
     constraint propagation multiplies those aliases combinatorially and can
     spend minutes planning a merge.  The jobs derive no filters from
     constraints, so it is switched off.
+
+    Joins are never broadcast on a planning-time size estimate: after filters
+    those estimates can be far off (they once picked the export lines, the
+    largest table, as the broadcast side).  Adaptive execution still
+    broadcasts a join side whose measured shuffle output is below
+    ADAPTIVE_BROADCAST_LIMIT, a size checked at run time.  The only explicit
+    broadcasts in the jobs are tables bounded by a partition or split count.
     """
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", ADAPTIVE_BROADCAST_LIMIT)

@@ -27,17 +27,54 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
+def _only(raw: Column, allowed: str) -> Column:
+    """True when the text uses no character outside ``allowed`` (cheaper than a regex)."""
+    return F.translate(raw, allowed, "") == F.lit("")
+
+
 def _typed(raw: Column, kind: str) -> Column:
-    """The parsed value of a non-empty field, or null when it does not parse."""
+    """The parsed value of a non-empty field, or null when it does not parse.
+
+    Numbers are restricted to digits, sign, point and exponent before the
+    cast, so spellings the cast would also take (' 5', 'NaN', '1.5d', hex
+    floats) are rejected, as DOUBLE_PATTERN and BIGINT_PATTERN describe.
+    """
     if kind == "double":
-        return F.when(raw.rlike(DOUBLE_PATTERN), raw.try_cast("double"))
+        return F.when(_only(raw, "0123456789+-.eE"), raw.try_cast("double"))
     if kind == "bigint":
-        return F.when(raw.rlike(BIGINT_PATTERN), raw.try_cast("bigint"))
+        return F.when(_only(raw, "0123456789+-"), raw.try_cast("bigint"))
     if kind == "boolean":
-        return F.when(raw.rlike(BOOLEAN_PATTERN), F.lower(raw) == F.lit("true"))
+        low = F.lower(raw)
+        return F.when(low.isin("true", "false"), low == F.lit("true"))
     return raw
 
 
+def _file_headers(text: DataFrame, files: DataFrame | None) -> DataFrame:
+    """One row per file: its user, header size and the header position of every storage column.
+
+    Positions are resolved once per file here, not once per line.
+    """
+    header = F.split(F.col("_text"), r"\|", -1)
+    headers = text.where(F.col("line_no") == 0).select("path", header.alias("_header"))
+    if files is not None:
+        headers = headers.join(files.select("path", USER), "path", "left")
+    else:
+        headers = headers.withColumn(USER, F.lit(None).cast("bigint"))
+    return headers.select(
+        "path", USER, "_header", F.size("_header").alias("_width"),
+        *[F.array_position(F.col("_header"), F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(STORAGE_COLUMNS)],
+    )
+
+
+def _data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(all lines with the carriage return dropped, non-empty data lines split into fields)."""
+    text = lines.select("path", "line_no", "line", _strip_cr(F.col("line")).alias("_text"))
+    data = text.where((F.col("line_no") > 0) & (F.col("_text") != "")).select(
+        "path", "line_no", "line", F.split(F.col("_text"), r"\|", -1).alias("_fields")
+    )
+    return text, data
+
+
 def parse_export_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Every non-empty data line of every file, typed and checked.
 
@@ -45,48 +82,33 @@ def parse_export_lines(lines: DataFrame, files: DataFrame | None = None) -> Data
     columns bound by header name, and ``reason`` / ``column``: null for a valid
     line, else 'field_count' (column null) or 'bad_value' with the first header
     column, in header order, whose field does not parse.
+
+    Lines are split before the join and header positions resolved per file,
+    so a validity filter that Catalyst pushes into this plan re-evaluates only
+    cheap element lookups and the per-field type checks.
     """
-    text = lines.select("path", "line_no", "line", _strip_cr(F.col("line")).alias("_text"))
-    headers = text.where(F.col("line_no") == 0).select(
-        "path", F.split(F.col("_text"), r"\|", -1).alias("_header")
-    )
-    if files is not None:
-        headers = headers.join(files.select("path", USER), "path", "left")
-    else:
-        headers = headers.withColumn(USER, F.lit(None).cast("bigint"))
-    data = text.where((F.col("line_no") > 0) & (F.col("_text") != ""))
-    joined = data.join(headers, "path").withColumn("_fields", F.split(F.col("_text"), r"\|", -1))
-
-    header, fields = F.col("_header"), F.col("_fields")
-    bound = joined.select(
-        "path", "line_no", USER, "line", "_header",
-        (F.size(fields) == F.size(header)).alias("_count_ok"),
-        *[F.array_position(header, F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(STORAGE_COLUMNS)],
-        *[F.get(fields, F.array_position(header, F.lit(c)).cast("int") - 1).alias(f"_r{i}") for i, c in enumerate(STORAGE_COLUMNS)],
-    )
+    text, data = _data_lines(lines)
+    joined = data.join(_file_headers(text, files), "path")
     values: list[Column] = []
     bad_positions: list[Column] = []
     for i, c in enumerate(STORAGE_COLUMNS):
-        raw = F.col(f"_r{i}")
+        raw = F.get(F.col("_fields"), F.col(f"_p{i}") - 1)
         raw = F.when(raw != "", raw)
         kind = STORAGE_TYPES[c]
         val = _typed(raw, kind)
         values.append(val.cast(kind).alias(c))
         if kind != "string":
             bad_positions.append(F.when(raw.isNotNull() & val.isNull(), F.col(f"_p{i}")))
-    typed = bound.select(
-        "path", "line_no", USER, "line", "_header", "_count_ok", *values,
-        F.least(*bad_positions).alias("_first_bad"),
-    )
-    count_ok, first_bad = F.col("_count_ok"), F.col("_first_bad")
+    count_ok = F.size(F.col("_fields")) == F.col("_width")
+    first_bad = F.least(*bad_positions)
     reason = F.when(~count_ok, F.lit("field_count")).when(first_bad.isNotNull(), F.lit("bad_value"))
-    column = F.when(count_ok & first_bad.isNotNull(), F.get(F.col("_header"), (first_bad - 1).cast("int")))
-    return typed.select(
+    column = F.when(count_ok & first_bad.isNotNull(), F.get(F.col("_header"), first_bad - 1))
+    return joined.select(
         "path",
         "line_no",
         F.col(USER).cast("bigint").alias(USER),
         "line",
-        *STORAGE_COLUMNS,
+        *values,
         reason.alias("reason"),
         column.alias("column"),
     )
@@ -196,19 +218,11 @@ def infer_export_types(parsed_raw: DataFrame, fixed: dict[str, str]) -> dict[str
 
 def bind_export_text(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Data lines with the right field count, every storage column bound by name as text."""
-    text = lines.select("path", "line_no", _strip_cr(F.col("line")).alias("_text"))
-    headers = text.where(F.col("line_no") == 0).select("path", F.split("_text", r"\|", -1).alias("_header"))
-    if files is not None:
-        headers = headers.join(files.select("path", USER), "path", "left")
-    else:
-        headers = headers.withColumn(USER, F.lit(None).cast("bigint"))
-    data = text.where((F.col("line_no") > 0) & (F.col("_text") != ""))
-    joined = data.join(headers, "path").withColumn("_fields", F.split("_text", r"\|", -1))
-    joined = joined.where(F.size("_fields") == F.size("_header"))
+    text, data = _data_lines(lines)
+    joined = data.join(_file_headers(text, files), "path").where(F.size("_fields") == F.col("_width"))
     cols = []
-    for c in STORAGE_COLUMNS:
-        p = F.array_position(F.col("_header"), F.lit(c))
-        raw = F.when(p > 0, F.get(F.col("_fields"), (p - 1).cast("int")))
+    for i, c in enumerate(STORAGE_COLUMNS):
+        raw = F.get(F.col("_fields"), F.col(f"_p{i}") - 1)
         cols.append(F.when(raw != "", raw).alias(c))
     return joined.select("path", "line_no", F.col(USER).cast("bigint").alias(USER), *cols)
 
