@@ -76,7 +76,8 @@ def merge_conflicts(
     aggregates of both steps.  ``mixed`` is true when the merged row (the
     column-wise max) equals none of the versions, nulls equal to nulls.
     """
-    versions = merge_inputs([archive, export_rows], time_mode).distinct()
+    # the versions feed two branches (their max and the comparison with it): computed once
+    versions = merge_inputs([archive, export_rows], time_mode).distinct().checkpoint(eager=True)
     others = [c for c in HISTORY_COLUMNS if c != KEY]
     merged = versions.groupBy(KEY).agg(
         F.count("*").alias("versions"),

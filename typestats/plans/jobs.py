@@ -144,6 +144,26 @@ def _merged_and_parsed(t: Tables, time_mode: str = "round") -> tuple[DataFrame,
     return merge_history(t.archive, exports.valid_export_rows(parsed), time_mode), parsed
 
 
+def _frozen(df: DataFrame) -> DataFrame:
+    """Materialize a table that several branches of one plan read.
+
+    Branches that need different columns of the same merge would each prune
+    it differently and run it again.  Writing it once as Parquet under the
+    shared checkpoint folder cuts the lineage, survives a lost executor, and
+    lets each branch read back only the columns it needs.
+    """
+    spark = df.sparkSession
+    out = scratch_path(spark, "frozen")
+    df.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def _merged_history(t: Tables) -> DataFrame:
+    """The merged history (archive and exports), computed once for a multi-branch report."""
+    merged, _ = _merged_and_parsed(t)
+    return _frozen(merged)
+
+
 def merge_into_archive(spark: SparkSession, folder: str, out_dir: str | None = None, time_mode: str = "round") -> DataFrame:
     """Merge every export file into the archive and save it as a new archive version.
 
@@ -270,7 +290,7 @@ def earliest_k(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     The oldest rows come from a skew-safe top-n; their recency index is the
     user's row count minus their place from the oldest, so no full index is needed.
     """
-    hist = Tables(spark, folder).archive_history()
+    hist = _frozen(Tables(spark, folder).archive_history())
     sizes = hist.groupBy(USER).agg(F.count("*").alias("_n"))
     old = top_n_per_group(hist, [USER], oldest_first(), k, "pos")
     return old.join(sizes, USER).select(
@@ -296,7 +316,7 @@ def user_lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wpm_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.speed_histogram(Tables(spark, folder).archive_history())
+    return summary.speed_histogram(_frozen(Tables(spark, folder).archive_history()))
 
 
 # ---------------------------------------------------------------- packed tables
@@ -341,21 +361,18 @@ def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: total merged tests and mean, best and worst speed over the newest 1000."""
-    merged, _ = _merged_and_parsed(Tables(spark, folder))
-    return summary.summarize(merged, [USER])
+    return summary.summarize(_merged_history(Tables(spark, folder)), [USER])
 
 
 def global_recent_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One summary over all merged tests together: the newest 1000 regardless of user."""
-    merged, _ = _merged_and_parsed(Tables(spark, folder))
-    return summary.summarize(merged, [])
+    return summary.summarize(_merged_history(Tables(spark, folder)), [])
 
 
 def stats_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: latest export file, restart rate of the recent window and the summary figures."""
     t = Tables(spark, folder)
-    merged, _ = _merged_and_parsed(t)
-    figures = summary.summarize(merged, [USER], with_restarts=True)
+    figures = summary.summarize(_merged_history(t), [USER], with_restarts=True)
     latest = exports.latest_export(t.export_files).select(USER, F.col("path").alias("latest_path"))
     return figures.join(latest, USER, "left").select(
         USER, "latest_path", "restart_rate", "total_rows", "mean_wpm", "best_wpm", "best_index", "worst_wpm", "worst_index"
@@ -363,20 +380,17 @@ def stats_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    merged, _ = _merged_and_parsed(Tables(spark, folder))
-    return report.leaderboard(merged, [USER])
+    return report.leaderboard(_merged_history(Tables(spark, folder)), [USER])
 
 
 def global_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    merged, _ = _merged_and_parsed(Tables(spark, folder))
-    return report.global_leaderboard(merged)
+    return report.global_leaderboard(_merged_history(Tables(spark, folder)))
 
 
 def padded_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The leaderboard as padded text, written per user as tab-separated text with a header line."""
     out = _out(spark, out_dir, "leaderboard")
-    merged, _ = _merged_and_parsed(Tables(spark, folder))
-    padded = report.padded_leaderboard(report.leaderboard(merged, [USER]))
+    padded = report.padded_leaderboard(report.leaderboard(_merged_history(Tables(spark, folder)), [USER]))
     written = write_parquet(padded, f"{out}/table")
     padded = spark.read.parquet(written)
     body = report.board_lines(padded).select(USER, (F.col("pos") + 1).alias("_line"), "text")
@@ -405,8 +419,11 @@ def append_run(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 def stats_report_text(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The full printed report per user, written as one text file per user."""
     out = _out(spark, out_dir, "report")
-    stats = stats_report(spark, folder)
-    merged, _ = _merged_and_parsed(Tables(spark, folder))
+    t = Tables(spark, folder)
+    merged = _merged_history(t)
+    figures = summary.summarize(merged, [USER], with_restarts=True)
+    latest = exports.latest_export(t.export_files).select(USER, F.col("path").alias("latest_path"))
+    stats = figures.join(latest, USER, "left")
     board = report.board_lines(report.padded_leaderboard(report.leaderboard(merged, [USER])))
     text = report.report_text(stats, board)
     written = write_parquet(text, f"{out}/table")

@@ -103,7 +103,7 @@ def parse_export_lines(lines: DataFrame, files: DataFrame | None = None) -> Data
     first_bad = F.least(*bad_positions)
     reason = F.when(~count_ok, F.lit("field_count")).when(first_bad.isNotNull(), F.lit("bad_value"))
     column = F.when(count_ok & first_bad.isNotNull(), F.get(F.col("_header"), first_bad - 1))
-    return joined.select(
+    parsed = joined.select(
         "path",
         "line_no",
         F.col(USER).cast("bigint").alias(USER),
@@ -112,6 +112,10 @@ def parse_export_lines(lines: DataFrame, files: DataFrame | None = None) -> Data
         reason.alias("reason"),
         column.alias("column"),
     )
+    # A one-row generator keeps Catalyst from pushing a later filter on these
+    # columns (valid lines, quarantined lines) back into the parse, where every
+    # field check would be evaluated a second time inside the filter.
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 
 
 def valid_export_rows(parsed: DataFrame) -> DataFrame:
