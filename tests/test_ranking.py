@@ -63,3 +63,31 @@ def test_global_top_n(spark):
     df = spark.createDataFrame(rows, "user_id bigint, _id string, timestamp bigint, wpm double")
     got = [r["_id"] for r in top_n_per_group(df, [], newest_first(), 10).orderBy("_rank").collect()]
     assert got == [r[1] for r in sorted(rows, key=_newest_key)[:10]]
+
+
+def test_shapes_round_trip(spark):
+    from typestats.operators.shapes import to_analysis_shape, to_storage_shape
+
+    rows = [r for r in _rows(2) if r[2] is not None]
+    df = spark.createDataFrame(rows, "user_id bigint, _id string, timestamp bigint, wpm double")
+    analysis = df.transform(to_analysis_shape)
+    assert dict(analysis.dtypes)["timestamp"] == "timestamp"
+    back = analysis.transform(to_storage_shape)
+    assert sorted(back.select("_id", "timestamp", "wpm", "user_id").collect()) == sorted(df.select("_id", "timestamp", "wpm", "user_id").collect())
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_running_max_before(spark, parts):
+    from typestats.operators.ranking import running_max_before
+
+    rows = _rows(9)
+    df = spark.createDataFrame(rows, "user_id bigint, _id string, timestamp bigint, wpm double").repartition(3)
+    got = {r["_id"]: r["prev"] for r in running_max_before(df, ["user_id"], oldest_first(), "wpm", "prev", partitions=parts).collect()}
+    want = {}
+    for u in {r[0] for r in rows}:
+        best = None
+        for r in sorted([r for r in rows if r[0] == u], key=lambda r: (r[2] is not None, r[2] or 0, r[1])):
+            want[r[1]] = best
+            if r[3] is not None:
+                best = r[3] if best is None else max(best, r[3])
+    assert got == want

@@ -79,6 +79,17 @@ def top_n_per_group(
     )
 
 
+def _range_pieces(df: DataFrame, by: Sequence[str], order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned on (group, order), tagged with their partition, frozen by a reliable checkpoint.
+
+    The range bounds are sampled at run time; the checkpoint fixes which rows
+    went to which partition before the pieces are counted and numbered.
+    """
+    p = partitions or shuffle_partitions(df.sparkSession)
+    sort = [*(F.col(b).asc_nulls_first() for b in by), *order]
+    return df.repartitionByRange(p, *sort).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def index_within(
     df: DataFrame,
     by: Sequence[str],
@@ -93,22 +104,43 @@ def index_within(
     the range partitioning is sampled at run time, so it is frozen with a
     reliable checkpoint before its pieces are counted and numbered.
     """
-    spark = df.sparkSession
-    p = partitions or shuffle_partitions(spark)
-    by_cols = [F.col(b) for b in by]
-    sort = [*(c.asc_nulls_first() for c in by_cols), *order]
-    pieces = (
-        df.repartitionByRange(p, *sort)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    pieces = _range_pieces(df, by, order, partitions)
     counts = pieces.groupBy("_part", *by).agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carries = counts.select("_part", *by, F.sum("_n").over(earlier).alias("_carry")).where(F.col("_carry") > 0)
+    carries = carries.select(F.col("_part").alias("_cpart"), *[F.col(b).alias(f"_c_{b}") for b in by], "_carry")
     numbered = pieces.withColumn("_local", F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order)) - 1)
-    cond = [numbered["_part"] == carries["_part"]] + [numbered[b].eqNullSafe(carries[b]) for b in by]
-    joined = numbered.join(F.broadcast(carries.alias("_c")), cond, "left")
-    out_cols = [numbered[c] for c in df.columns]
+    cond = [numbered["_part"] == carries["_cpart"]] + [numbered[b].eqNullSafe(carries[f"_c_{b}"]) for b in by]
+    joined = numbered.join(F.broadcast(carries), cond, "left")
     return joined.select(
-        *out_cols, (numbered["_local"] + F.coalesce(carries["_carry"], F.lit(0))).cast("bigint").alias(name)
+        *[F.col(c) for c in df.columns],
+        (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("bigint").alias(name),
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """For every row, the largest ``value`` among the earlier rows of its group in ``order`` (null if none).
+
+    Same plan as index_within: a running max inside each (group, partition)
+    piece, plus the max of the group's rows in earlier partitions, carried by a
+    table of at most one row per partition.
+    """
+    pieces = _range_pieces(df, by, order, partitions)
+    maxima = pieces.groupBy("_part", *by).agg(F.max(value).alias("_m"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carries = maxima.select(
+        F.col("_part").alias("_cpart"), *[F.col(b).alias(f"_c_{b}") for b in by],
+        F.max("_m").over(earlier).alias("_carry"), F.count("*").over(earlier).alias("_seen"),
+    ).where(F.col("_seen") > 0)
+    inside = Window.partitionBy(*by, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = pieces.withColumn("_local", F.max(value).over(inside))
+    cond = [local["_part"] == carries["_cpart"]] + [local[b].eqNullSafe(carries[f"_c_{b}"]) for b in by]
+    joined = local.join(F.broadcast(carries), cond, "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.greatest(F.col("_local"), F.col("_carry")).alias(name))

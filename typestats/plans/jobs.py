@@ -14,7 +14,7 @@ from typestats.functions.text import double_text, value_text
 from typestats.functions.timefn import epoch_ms_to_timestamp
 from typestats.operators import encoding, profile, report, summary
 from typestats.operators.merge import merge_conflicts, to_history_columns
-from typestats.operators.ranking import index_within, newest_first, oldest_first, top_n_per_group
+from typestats.operators.ranking import index_within, newest_first, oldest_first, running_max_before, top_n_per_group
 from typestats.plans.tables import Tables
 from typestats.schema import FIXED_INFERENCE_TYPES, HISTORY_COLUMNS, KEY, METRIC, STORAGE_COLUMNS, STORAGE_TYPES, TIME, USER
 from typestats.session import scratch_path
@@ -430,3 +430,17 @@ def stats_report_text(spark: SparkSession, folder: str, out_dir: str | None = No
     text = spark.read.parquet(written)
     write_lines_per_user(text, f"{out}/text", ["line_no"])
     return text
+
+
+def personal_best_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, every test that raised the user's best speed at the time it was taken.
+
+    previous_best is the best speed of all the user's earlier tests (null for
+    the first rated test); flagged tells whether the export marked the test
+    as a personal best ('true'), to audit the flag against the speeds.
+    Earlier means oldest first: time ascending (null time oldest), then id.
+    """
+    hist = _merged_history(Tables(spark, folder)).select(USER, KEY, TIME, METRIC, "isPb")
+    prior = running_max_before(hist, [USER], oldest_first(), METRIC, "previous_best")
+    raised = prior.where(F.col(METRIC).isNotNull() & (F.col("previous_best").isNull() | (F.col(METRIC) > F.col("previous_best"))))
+    return raised.select(USER, KEY, TIME, METRIC, "previous_best", F.coalesce(F.col("isPb") == "true", F.lit(False)).alias("flagged"))

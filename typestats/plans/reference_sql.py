@@ -357,6 +357,15 @@ EXPORT_ROWS_INDEXED = _with(_parsed()) + "\nSELECT path, user_id, row_number() O
     ("make_timestamp(\"timestamp\" * 1000) AS \"timestamp\"" if c == "timestamp" else f"\"{c}\"") for c in STORAGE_COLUMNS
 ) + " FROM valid"
 
+PERSONAL_BEST_TIMELINE = _with(_parsed(), _merged()) + """,
+prior AS (
+  SELECT *, max(wpm) OVER (PARTITION BY user_id ORDER BY "timestamp" ASC NULLS FIRST, "_id" ASC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_best
+  FROM merged
+)
+SELECT user_id, "_id", "timestamp", wpm, previous_best, coalesce("isPb" = 'true', false) AS flagged
+FROM prior WHERE wpm IS NOT NULL AND (previous_best IS NULL OR wpm > previous_best)"""
+
 ORACLES: dict[str, str] = {
     "read_exports_validated": READ_EXPORTS_VALIDATED,
     "export_line_validation": EXPORT_LINE_VALIDATION,
@@ -386,6 +395,7 @@ ORACLES: dict[str, str] = {
     "normalized_export": NORMALIZED_EXPORT,
     "column_cardinality": COLUMN_CARDINALITY,
     "constant_column_profile": CONSTANT_COLUMN_PROFILE,
+    "personal_best_timeline": PERSONAL_BEST_TIMELINE,
     # the streaming fold ends at exactly the batch merge and its summary
     "incremental_merge": MERGE_INTO_ARCHIVE,
     "incremental_summary": RECENT_SUMMARY,
