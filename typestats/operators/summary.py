@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from typestats.functions.stats import exact_mean
+
 from typestats.operators.ranking import newest_first, top_n_per_group
 from typestats.schema import METRIC, RESTARTS, TIME, USER
 
@@ -31,7 +33,7 @@ def _window_aggs(metric: str = METRIC) -> list:
     ranked_worst = F.when(m.isNotNull(), F.struct(m.alias("v"), (-F.col("index")).alias("i")))
     w = F.col("_w")
     return [
-        F.avg(F.when(w, m)).alias("mean_wpm"),
+        exact_mean(F.when(w, m)).alias("mean_wpm"),
         F.max(F.when(w, ranked)).alias("_best"),
         F.min(F.when(w, ranked_worst)).alias("_worst"),
         F.sum(F.when(w, F.coalesce(F.col(RESTARTS), F.lit(0)))).alias("_restarts"),
@@ -82,7 +84,7 @@ def lifetime_stats(history: DataFrame, by: Sequence[str] = (USER,)) -> DataFrame
     m = F.col(METRIC)
     return history.groupBy(*by).agg(
         F.count("*").alias("tests"),
-        F.avg(m).alias("mean_wpm"),
+        exact_mean(m).alias("mean_wpm"),
         (F.coalesce(F.sum(F.col(RESTARTS)), F.lit(0)) / F.count("*")).cast("double").alias("restart_rate"),
         F.max(m).alias("best_wpm"),
         F.min(m).alias("worst_wpm"),

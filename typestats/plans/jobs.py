@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from typestats.functions.stats import exact_mean
+
 from typestats.functions.text import double_text, value_text
 from typestats.functions.timefn import epoch_ms_to_timestamp
 from typestats.operators import encoding, profile, report, summary
@@ -103,7 +105,7 @@ def export_profile(spark: SparkSession, folder: str) -> DataFrame:
     rows = _latest_rows(Tables(spark, folder)).select(USER, METRIC, "index", TIME, "restartCount")
     m, idx = F.col(METRIC), F.col("index")
     stats = rows.groupBy(USER).agg(
-        F.avg(m).alias("mean_wpm"),
+        exact_mean(m).alias("mean_wpm"),
         (F.coalesce(F.sum("restartCount"), F.lit(0)) / F.count("*")).cast("double").alias("restart_rate"),
     )
     rated = rows.where(m.isNotNull())

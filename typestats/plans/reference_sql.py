@@ -129,7 +129,7 @@ worst AS (
   SELECT {sel}wpm, idx, row_number() OVER ({part} ORDER BY wpm ASC, idx DESC) AS r FROM win WHERE wpm IS NOT NULL
 ),
 wstats AS (
-  SELECT {sel}CAST(avg(CAST(wpm AS DECIMAL(38, 10))) AS DOUBLE) AS mean_wpm,
+  SELECT {sel}CAST(CAST(sum(CAST(wpm AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(wpm) AS mean_wpm,
          sum(coalesce("restartCount", 0)) / count(*) AS restart_rate
   FROM win {grp}
 ),
@@ -264,7 +264,7 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY wpm DESC NULLS
 FROM indexed WHERE idx >= 1000"""
 
 USER_LIFETIME_STATS = _with(_ARCHIVE_MERGED) + """
-SELECT user_id, count(*) AS tests, CAST(avg(CAST(wpm AS DECIMAL(38, 10))) AS DOUBLE) AS mean_wpm,
+SELECT user_id, count(*) AS tests, CAST(CAST(sum(CAST(wpm AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(wpm) AS mean_wpm,
        sum(coalesce("restartCount", 0)) / count(*) AS restart_rate,
        max(wpm) AS best_wpm, min(wpm) AS worst_wpm, min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM merged GROUP BY user_id"""
@@ -366,6 +366,150 @@ prior AS (
 SELECT user_id, "_id", "timestamp", wpm, previous_best, coalesce("isPb" = 'true', false) AS flagged
 FROM prior WHERE wpm IS NOT NULL AND (previous_best IS NULL OR wpm > previous_best)"""
 
+
+def _fmt(x: str) -> str:
+    """Shortest round-trip decimal text of a double (DuckDB prints it that way), 'null' for null."""
+    return f"coalesce(CAST({x} AS VARCHAR), 'null')"
+
+
+def _ifmt(x: str) -> str:
+    return f"coalesce(CAST({x} AS VARCHAR), 'null')"
+
+
+def _summary_text_rows(src: str) -> str:
+    return f"""
+SELECT user_id, 1 AS line_no, 'Total rows: ' || {_ifmt('total_rows')} AS text FROM {src}
+UNION ALL SELECT user_id, 2, 'Mean (recent 1000): ' || {_fmt('mean_wpm')} FROM {src}
+UNION ALL SELECT user_id, 3, 'PB (recent 1000): ' || {_fmt('best_wpm')} || ' (' || {_ifmt('best_index')} || ')' FROM {src}
+UNION ALL SELECT user_id, 4, 'Worst (recent 1000): ' || {_fmt('worst_wpm')} || ' (' || {_ifmt('worst_index')} || ')' FROM {src}"""
+
+
+_SUMMARY_TABLE = """
+summary AS (
+SELECT t.user_id, t.total_rows, w.mean_wpm, b.wpm AS best_wpm, b.idx AS best_index, x.wpm AS worst_wpm, x.idx AS worst_index,
+       w.restart_rate
+FROM totals t JOIN wstats w ON w.user_id = t.user_id
+LEFT JOIN best b ON b.user_id = t.user_id AND b.r = 1
+LEFT JOIN worst x ON x.user_id = t.user_id AND x.r = 1
+)"""
+
+APPEND_RUN = _with(_parsed(), _merged(), _RECENCY, _summary("user_id"), _SUMMARY_TABLE) + _summary_text_rows("summary")
+
+
+def _pad_left(x: str, w: int) -> str:
+    return f"CASE WHEN length({x}) >= {w} THEN {x} ELSE lpad({x}, {w}, ' ') END"
+
+
+def _pad_right(x: str, w: int) -> str:
+    return f"CASE WHEN length({x}) >= {w} THEN {x} ELSE rpad({x}, {w}, ' ') END"
+
+
+def _padded_cols() -> str:
+    cols = []
+    for t in ("b", "w", "e"):
+        cols.append(f"{_pad_left(f'CAST(wpm_{t} AS VARCHAR)', 6)} AS wpm_{t}")
+        cols.append(f"{_pad_right(_pad_left(f'CAST(index_{t} AS VARCHAR)', 5), 7)} AS index_{t}")
+    return ", ".join(cols)
+
+
+_BOARD_TABLE = _board("user_id") + """,
+board AS (""" + _board_select("user_id") + """
+)"""
+
+PADDED_LEADERBOARD = _with(_parsed(), _merged(), _RECENCY, _BOARD_TABLE) + f"\nSELECT user_id, pos, {_padded_cols()} FROM board"
+
+STATS_REPORT_TEXT = _with(_parsed(), _merged(), _RECENCY, _summary("user_id"), _SUMMARY_TABLE, _LATEST, _board("user_id").replace("win AS (SELECT * FROM indexed WHERE idx < 1000),", "win2 AS (SELECT * FROM indexed WHERE idx < 1000),").replace("FROM win WHERE", "FROM win2 WHERE").replace("FROM win)", "FROM win2)")) + """,
+board AS (""" + _board_select("user_id") + f"""
+),
+padded AS (SELECT user_id, pos, {_padded_cols()} FROM board),
+have AS (SELECT s.*, l.path AS latest_path FROM summary s JOIN latest l ON l.user_id = s.user_id)
+SELECT user_id, 1 AS line_no, latest_path AS text FROM have
+UNION ALL SELECT user_id, 2, 'Restarts: ' || {_fmt('restart_rate')} FROM have
+UNION ALL SELECT user_id, 3, 'Total rows: ' || {_ifmt('total_rows')} FROM have
+UNION ALL SELECT user_id, 4, 'Mean (recent 1000): ' || {_fmt('mean_wpm')} FROM have
+UNION ALL SELECT user_id, 5, 'PB (recent 1000): ' || {_fmt('best_wpm')} || ' (' || {_ifmt('best_index')} || ')' FROM have
+UNION ALL SELECT user_id, 6, 'Worst (recent 1000): ' || {_fmt('worst_wpm')} || ' (' || {_ifmt('worst_index')} || ')' FROM have
+UNION ALL SELECT user_id, 7, 'Best:' || chr(9) || chr(9) || 'Worst:' || chr(9) || chr(9) || 'Earliest:' FROM have
+UNION ALL SELECT user_id, 8, 'wpm_b' || chr(9) || 'index_b' || chr(9) || 'wpm_w' || chr(9) || 'index_w' || chr(9) || 'wpm_e' || chr(9) || 'index_e' FROM have
+UNION ALL SELECT p.user_id, CAST(p.pos + 9 AS INTEGER), concat_ws(chr(9), coalesce(wpm_b, ''), coalesce(index_b, ''), coalesce(wpm_w, ''),
+       coalesce(index_w, ''), coalesce(wpm_e, ''), coalesce(index_e, ''))
+FROM padded p JOIN have h ON h.user_id = p.user_id"""
+
+_SPLIT_COUNTERS = """CASE WHEN "charStats" IS NULL THEN NULL ELSE {'field_0': TRY_CAST(string_split("charStats", ',')[1] AS INTEGER),
+ 'field_1': TRY_CAST(string_split("charStats", ',')[2] AS INTEGER), 'field_2': TRY_CAST(string_split("charStats", ',')[3] AS INTEGER),
+ 'field_3': TRY_CAST(string_split("charStats", ',')[4] AS INTEGER)} END"""
+
+_PACKED_ID = """{'high': CAST(('0x' || substr("_id", 1, 12)) AS BIGINT), 'low': CAST(('0x' || substr("_id", 13, 12)) AS BIGINT)}"""
+
+
+def _compact_cols() -> str:
+    out = []
+    for c in STORAGE_COLUMNS:
+        if c == "_id":
+            out.append(f"{_PACKED_ID} AS \"_id\"")
+        elif c == "charStats":
+            out.append(f"{_SPLIT_COUNTERS} AS \"charStats\"")
+        elif c == "timestamp":
+            out.append("make_timestamp(CAST(\"timestamp\" AS BIGINT) * 1000) AS \"timestamp\"")
+        else:
+            out.append(f"\"{c}\"")
+    return ", ".join(out)
+
+
+COMPACT_ARCHIVE = _with(_ARCHIVE_MERGED, _RECENCY) + f"\nSELECT user_id, \"_id\" AS id_text, idx AS \"index\", {_compact_cols()} FROM indexed"
+
+_LATEST_ROWS = """
+latest_rows AS (
+  SELECT v.*, row_number() OVER (PARTITION BY v.path ORDER BY v.line_no) - 1 AS idx
+  FROM valid v JOIN latest l ON l.path = v.path
+)"""
+
+COMPACT_LATEST_EXPORT = _with(_parsed(), _LATEST, _LATEST_ROWS) + f"\nSELECT user_id, path, idx AS \"index\", {_compact_cols()} FROM latest_rows"
+
+_PROFILE = """
+stats AS (
+  SELECT user_id, CAST(CAST(sum(CAST(wpm AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(wpm) AS mean_wpm,
+         sum(coalesce("restartCount", 0)) / count(*) AS restart_rate FROM latest_rows GROUP BY user_id
+),
+worst AS (
+  SELECT user_id, 'worst' AS ranking, row_number() OVER (PARTITION BY user_id ORDER BY idx DESC) - 1 AS pos, wpm, idx FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY wpm ASC, idx DESC) AS r FROM latest_rows WHERE wpm IS NOT NULL
+  ) WHERE r <= 15
+),
+earliest AS (
+  SELECT user_id, 'earliest' AS ranking, pos, wpm, idx FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" ASC NULLS FIRST, idx DESC) - 1 AS pos FROM latest_rows
+  ) WHERE pos < 15
+),
+best AS (
+  SELECT user_id, 'best' AS ranking, pos, wpm, idx FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY wpm DESC, idx DESC) - 1 AS pos FROM latest_rows WHERE wpm IS NOT NULL
+  ) WHERE pos < 20
+),
+profile AS (
+  SELECT l.user_id, l.ranking, l.pos, l.wpm, l.idx AS "index", s.mean_wpm, s.restart_rate
+  FROM (SELECT * FROM worst UNION ALL SELECT * FROM earliest UNION ALL SELECT * FROM best) l JOIN stats s ON s.user_id = l.user_id
+)"""
+
+EXPORT_PROFILE = _with(_parsed(), _LATEST, _LATEST_ROWS, _PROFILE) + "\nSELECT * FROM profile"
+
+TRANSPOSED_PROFILE = _with(_parsed(), _LATEST, _LATEST_ROWS, _PROFILE) + """,
+users AS (SELECT DISTINCT user_id FROM profile WHERE ranking IN ('worst', 'earliest')),
+grid AS (SELECT u.user_id, r.ranking, v.variable FROM users u, (VALUES ('worst'), ('earliest')) r(ranking), (VALUES ('wpm'), ('index')) v(variable)),
+long AS (
+  SELECT user_id, ranking, 'wpm' AS variable, pos, wpm AS value FROM profile WHERE ranking IN ('worst', 'earliest')
+  UNION ALL SELECT user_id, ranking, 'index', pos, CAST("index" AS DOUBLE) FROM profile WHERE ranking IN ('worst', 'earliest')
+)
+SELECT g.user_id, g.ranking, g.variable, """ + ", ".join(
+    f"max(CASE WHEN l.pos = {i} THEN l.value END) AS column_{i}" for i in range(15)
+) + """
+FROM grid g LEFT JOIN long l ON l.user_id = g.user_id AND l.ranking = g.ranking AND l.variable = g.variable
+GROUP BY g.user_id, g.ranking, g.variable"""
+
+ARCHIVE_AS_EXPORT_CSV = _with(_parsed(), _merged(), _RECENCY) + "\nSELECT user_id, idx + 1 AS line_no, " + ", ".join(
+    f"nullif(\"{c}\", '') AS \"{c}\"" if STORAGE_TYPES[c] == "string" else f"\"{c}\"" for c in STORAGE_COLUMNS
+) + " FROM indexed"
+
 ORACLES: dict[str, str] = {
     "read_exports_validated": READ_EXPORTS_VALIDATED,
     "export_line_validation": EXPORT_LINE_VALIDATION,
@@ -396,6 +540,14 @@ ORACLES: dict[str, str] = {
     "column_cardinality": COLUMN_CARDINALITY,
     "constant_column_profile": CONSTANT_COLUMN_PROFILE,
     "personal_best_timeline": PERSONAL_BEST_TIMELINE,
+    "append_run": APPEND_RUN,
+    "padded_leaderboard": PADDED_LEADERBOARD,
+    "stats_report_text": STATS_REPORT_TEXT,
+    "compact_archive": COMPACT_ARCHIVE,
+    "compact_latest_export": COMPACT_LATEST_EXPORT,
+    "export_profile": EXPORT_PROFILE,
+    "transposed_profile": TRANSPOSED_PROFILE,
+    "archive_as_export_csv": ARCHIVE_AS_EXPORT_CSV,
     # the streaming fold ends at exactly the batch merge and its summary
     "incremental_merge": MERGE_INTO_ARCHIVE,
     "incremental_summary": RECENT_SUMMARY,
