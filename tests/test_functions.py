@@ -128,3 +128,15 @@ def test_packed_status(spark):
         ("null", None),
         ("null", None),
     ]
+
+
+def test_utc_month_edges(spark):
+    import datetime as dt
+
+    from typestats.operators.summary import utc_month
+
+    times = [-1, 0, 1709251199999, 1709251200000, 1735689599999, None]
+    df = spark.createDataFrame([(t,) for t in times], "t bigint")
+    got = [r[0] for r in df.select(utc_month(F.col("t"))).collect()]
+    assert got == [dt.date(1969, 12, 1), dt.date(1970, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1),
+                   dt.date(2024, 12, 1), None]

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typestats.functions.stats import exact_mean
-
 from typestats.operators.ranking import newest_first, top_n_per_group
 from typestats.schema import METRIC, RESTARTS, TIME, USER
 
@@ -93,6 +92,32 @@ def lifetime_stats(history: DataFrame, by: Sequence[str] = (USER,)) -> DataFrame
     )
 
 
+def utc_month(epoch_ms: Column) -> Column:
+    """First day of the UTC calendar month of an epoch-millisecond time, as a date.
+
+    Computed from the day number, so the result does not depend on the
+    session time zone.
+    """
+    day = F.floor(epoch_ms / F.lit(86_400_000)).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), day), "month")
+
+
+def monthly_trend(history: DataFrame, by: Sequence[str] = (USER,)) -> DataFrame:
+    """Per group and UTC calendar month: tests, restarts per test and mean speed.
+
+    Restarts per test counts a null restart count as 0 and keeps the row in
+    the denominator.  One grouped aggregate with map-side partial
+    aggregation, so a user with a very long history is pre-reduced per month
+    before the shuffle.
+    """
+    by = list(by)
+    return history.groupBy(*by, utc_month(F.col(TIME)).alias("month")).agg(
+        F.count("*").alias("tests"),
+        (F.coalesce(F.sum(F.col(RESTARTS)), F.lit(0)) / F.count("*")).cast("double").alias("restarts_per_test"),
+        exact_mean(F.col(METRIC)).alias("mean_wpm"),
+    )
+
+
 def speed_histogram(history: DataFrame, by: Sequence[str] = (USER,), bins: int = 40, metric: str = METRIC) -> DataFrame:
     """Per group, test counts in ``bins`` equal-width speed bins between its slowest and fastest test.
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from typestats.functions.stats import exact_mean
-
 from typestats.functions.text import double_text, value_text
 from typestats.functions.timefn import epoch_ms_to_timestamp
 from typestats.operators import encoding, profile, report, summary
@@ -371,6 +370,29 @@ def global_recent_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.summarize(_merged_history(Tables(spark, folder)), [])
 
 
+MODE_KEYS = [USER, "mode", "mode2"]
+
+
+def per_mode_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and test mode (mode, mode2): the recent summary over that mode's newest 1000 merged tests.
+
+    Speeds of a 15-second test and of a long quote are not comparable, so the
+    figures are also given per mode; total_rows counts the user's tests in that
+    mode and the indexes count within it.
+    """
+    figures = summary.summarize(_merged_history(Tables(spark, folder)), MODE_KEYS, with_restarts=True)
+    return figures.select(*MODE_KEYS, "total_rows", "mean_wpm", "best_wpm", "best_index", "worst_wpm", "worst_index",
+                          "restart_rate")
+
+
+def restart_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and UTC calendar month of the merged history: tests, restarts per test and mean speed.
+
+    Shows whether a user restarts less often as their speed rises.
+    """
+    return summary.monthly_trend(_merged_history(Tables(spark, folder)), [USER])
+
+
 def stats_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: latest export file, restart rate of the recent window and the summary figures."""
     t = Tables(spark, folder)

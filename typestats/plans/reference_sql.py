@@ -510,6 +510,44 @@ ARCHIVE_AS_EXPORT_CSV = _with(_parsed(), _merged(), _RECENCY) + "\nSELECT user_i
     f"nullif(\"{c}\", '') AS \"{c}\"" if STORAGE_TYPES[c] == "string" else f"\"{c}\"" for c in STORAGE_COLUMNS
 ) + " FROM indexed"
 
+_MODE_KEYS = "user_id, mode, mode2"
+_MEAN = "CAST(CAST(sum(CAST(wpm AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE) / count(wpm)"
+
+
+def _same_mode(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{k} IS NOT DISTINCT FROM {b}.{k}" for k in ("user_id", "mode", "mode2"))
+
+
+PER_MODE_SUMMARY = _with(_parsed(), _merged()) + f""",
+indexed AS (
+  SELECT *, row_number() OVER (PARTITION BY {_MODE_KEYS} ORDER BY "timestamp" DESC NULLS LAST, "_id" DESC) - 1 AS idx
+  FROM merged
+),
+win AS (SELECT * FROM indexed WHERE idx < 1000),
+best AS (
+  SELECT {_MODE_KEYS}, wpm, idx, row_number() OVER (PARTITION BY {_MODE_KEYS} ORDER BY wpm DESC, idx DESC) AS r
+  FROM win WHERE wpm IS NOT NULL
+),
+worst AS (
+  SELECT {_MODE_KEYS}, wpm, idx, row_number() OVER (PARTITION BY {_MODE_KEYS} ORDER BY wpm ASC, idx DESC) AS r
+  FROM win WHERE wpm IS NOT NULL
+),
+wstats AS (
+  SELECT {_MODE_KEYS}, {_MEAN} AS mean_wpm, sum(coalesce("restartCount", 0)) / count(*) AS restart_rate
+  FROM win GROUP BY {_MODE_KEYS}
+),
+totals AS (SELECT {_MODE_KEYS}, count(*) AS total_rows FROM merged GROUP BY {_MODE_KEYS})
+SELECT t.user_id, t.mode, t.mode2, t.total_rows, w.mean_wpm, b.wpm AS best_wpm, b.idx AS best_index,
+       x.wpm AS worst_wpm, x.idx AS worst_index, w.restart_rate
+FROM totals t JOIN wstats w ON {_same_mode("t", "w")}
+LEFT JOIN best b ON {_same_mode("t", "b")} AND b.r = 1
+LEFT JOIN worst x ON {_same_mode("t", "x")} AND x.r = 1"""
+
+RESTART_TREND = _with(_parsed(), _merged()) + f"""
+SELECT user_id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER)) AS DATE) AS month,
+       count(*) AS tests, sum(coalesce("restartCount", 0)) / count(*) AS restarts_per_test, {_MEAN} AS mean_wpm
+FROM merged GROUP BY ALL"""
+
 ORACLES: dict[str, str] = {
     "read_exports_validated": READ_EXPORTS_VALIDATED,
     "export_line_validation": EXPORT_LINE_VALIDATION,
@@ -540,6 +578,8 @@ ORACLES: dict[str, str] = {
     "column_cardinality": COLUMN_CARDINALITY,
     "constant_column_profile": CONSTANT_COLUMN_PROFILE,
     "personal_best_timeline": PERSONAL_BEST_TIMELINE,
+    "per_mode_summary": PER_MODE_SUMMARY,
+    "restart_trend": RESTART_TREND,
     "append_run": APPEND_RUN,
     "padded_leaderboard": PADDED_LEADERBOARD,
     "stats_report_text": STATS_REPORT_TEXT,
