@@ -108,7 +108,9 @@ def test_conflicts(spark, inputs):
     assert got == {"a2": (2, False), "a4": (2, True)}
 
 
-def test_parse_rules(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
+def test_parse_rules(spark, broadcast_limit):
+    # a limit of 0 takes the shuffle join, a large one the broadcast of the headers
     header = "|".join(STORAGE_COLUMNS)
     swapped = "|".join(["wpm", "_id"] + [c for c in STORAGE_COLUMNS if c not in ("wpm", "_id")])
     good = {c: None for c in STORAGE_COLUMNS} | {"_id": "b1", "wpm": "88.5", "punctuation": "True", "timestamp": "5"}
@@ -123,7 +125,7 @@ def test_parse_rules(spark):
         ("/f/b.csv", 1, "|".join(["70.25", "b2"] + [""] * 22)),
     ]
     lines = spark.createDataFrame(rows, "path string, line_no bigint, line string")
-    parsed = {(r["path"], r["line_no"]): r for r in parse_export_lines(lines, None).collect()}
+    parsed = {(r["path"], r["line_no"]): r for r in parse_export_lines(lines, None, broadcast_limit).collect()}
     assert parsed[("/f/a.csv", 1)]["reason"] is None and parsed[("/f/a.csv", 1)]["punctuation"] is True
     assert parsed[("/f/a.csv", 3)]["column"] == "wpm"
     assert parsed[("/f/a.csv", 4)]["column"] == "acc"

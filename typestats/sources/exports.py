@@ -2,10 +2,15 @@
 
 An export file arrives as numbered text lines ``(path, line_no, line)``; line 0
 is the header.  Parsing is a DataFrame plan: the header of each file is joined
-to that file's data lines on ``path`` (a shuffle join that adaptive execution
-turns into a broadcast when the header side is small at run time, and splits
-when one file is skewed), and every storage column is bound by its position in
-that header, so files with a different column order read correctly.
+to that file's data lines on ``path``, and every storage column is bound by its
+position in that header, so files with a different column order read correctly.
+
+The header side holds one row per file: the path, the user and 25 integers.
+Its size is measured before the join (a count and the summed path bytes,
+which read only the ``path`` and ``line_no`` columns).  When the measured
+bound is below HEADER_BROADCAST_LIMIT the headers are broadcast and the lines
+are parsed where they are read, with no shuffle; beyond it the join shuffles
+both sides on ``path``, and adaptive execution splits a skewed file.
 """
 
 from __future__ import annotations
@@ -21,6 +26,12 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 BOOLEAN_PATTERN = r"(?i)^(true|false)$"
 
+# The header side is broadcast only when its measured size is below this.
+HEADER_BROADCAST_LIMIT = 32 * 1024 * 1024
+# Bytes one header row takes in a broadcast hash relation, besides its path:
+# 27 eight-byte slots, the null bits and the hash map entry.
+HEADER_ROW_BYTES = 256
+
 
 def _strip_cr(c: Column) -> Column:
     # one trailing carriage return is not part of the line
@@ -61,11 +72,30 @@ def _file_headers(text: DataFrame, files: DataFrame | None) -> DataFrame:
     else:
         headers = headers.withColumn(USER, F.lit(None).cast("bigint"))
     return headers.select(
-        "path", USER, "_header", F.size("_header").alias("_width"),
+        "path", USER, F.size("_header").alias("_width"),
         *[F.array_position(F.col("_header"), F.lit(c)).cast("int").alias(f"_p{i}") for i, c in enumerate(STORAGE_COLUMNS)],
     )
 
 
+def header_bytes(headers: DataFrame) -> int:
+    """An upper bound of the header table's size in a broadcast relation.
+
+    Counting rows and path bytes prunes every other column, so this reads
+    only ``path`` and ``line_no`` of the lines (and the manifest).
+    """
+    row = headers.agg(
+        F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("path")), F.lit(0)).alias("b")
+    ).collect()[0]
+    return int(row["n"]) * HEADER_ROW_BYTES + int(row["b"])
+
+
+def _join_headers(data: DataFrame, headers: DataFrame, broadcast_limit: int) -> DataFrame:
+    """Data lines joined to their file's header row, broadcasting the headers when measured small."""
+    if header_bytes(headers) <= broadcast_limit:
+        return data.join(F.broadcast(headers), "path")
+    return data.join(headers, "path")
+
+
 def _data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(all lines with the carriage return dropped, non-empty data lines split into fields)."""
     text = lines.select("path", "line_no", "line", _strip_cr(F.col("line")).alias("_text"))
@@ -75,7 +105,9 @@ def _data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return text, data
 
 
-def parse_export_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def parse_export_lines(
+    lines: DataFrame, files: DataFrame | None = None, broadcast_limit: int = HEADER_BROADCAST_LIMIT
+) -> DataFrame:
     """Every non-empty data line of every file, typed and checked.
 
     Returns ``path, line_no, user_id, line`` (the stored line), the 24 storage
@@ -88,7 +120,7 @@ def parse_export_lines(lines: DataFrame, files: DataFrame | None = None) -> Data
     cheap element lookups and the per-field type checks.
     """
     text, data = _data_lines(lines)
-    joined = data.join(_file_headers(text, files), "path")
+    joined = _join_headers(data, _file_headers(text, files), broadcast_limit)
     values: list[Column] = []
     bad_positions: list[Column] = []
     for i, c in enumerate(STORAGE_COLUMNS):
@@ -102,7 +134,13 @@ def parse_export_lines(lines: DataFrame, files: DataFrame | None = None) -> Data
     count_ok = F.size(F.col("_fields")) == F.col("_width")
     first_bad = F.least(*bad_positions)
     reason = F.when(~count_ok, F.lit("field_count")).when(first_bad.isNotNull(), F.lit("bad_value"))
-    column = F.when(count_ok & first_bad.isNotNull(), F.get(F.col("_header"), first_bad - 1))
+    # the header name at the first bad position is the storage column found there
+    named = None
+    for i, c in enumerate(STORAGE_COLUMNS):
+        if STORAGE_TYPES[c] != "string":
+            at = first_bad == F.col(f"_p{i}")
+            named = F.when(at, F.lit(c)) if named is None else named.when(at, F.lit(c))
+    column = F.when(count_ok & first_bad.isNotNull(), named)
     parsed = joined.select(
         "path",
         "line_no",
@@ -220,10 +258,12 @@ def infer_export_types(parsed_raw: DataFrame, fixed: dict[str, str]) -> dict[str
     return types
 
 
-def bind_export_text(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def bind_export_text(
+    lines: DataFrame, files: DataFrame | None = None, broadcast_limit: int = HEADER_BROADCAST_LIMIT
+) -> DataFrame:
     """Data lines with the right field count, every storage column bound by name as text."""
     text, data = _data_lines(lines)
-    joined = data.join(_file_headers(text, files), "path").where(F.size("_fields") == F.col("_width"))
+    joined = _join_headers(data, _file_headers(text, files), broadcast_limit).where(F.size("_fields") == F.col("_width"))
     cols = []
     for i, c in enumerate(STORAGE_COLUMNS):
         raw = F.get(F.col("_fields"), F.col(f"_p{i}") - 1)
