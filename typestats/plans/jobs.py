@@ -193,7 +193,9 @@ def consolidate_exports(spark: SparkSession, folder: str, out_dir: str | None =
     """All valid export rows without exact repeats, numbered per user by recency, written back as exports.
 
     Writes one pipe-delimited export per user (newest first, with a header)
-    and the quarantine of unreadable lines.  Returns the numbered rows.
+    and the quarantine of unreadable lines.  The numbered rows are written
+    once as Parquet; the export text and the returned frame both read that
+    table, so the parse, distinct and numbering run a single time.
     """
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "consolidated")
@@ -201,7 +203,8 @@ def consolidate_exports(spark: SparkSession, folder: str, out_dir: str | None =
     write_quarantine(parsed, f"{out}/quarantine")
     rows = exports.valid_export_rows(parsed).select(*HISTORY_COLUMNS).distinct()
     numbered = index_within(rows, [USER], newest_first(), name="index")
-    numbered = numbered.select(*HISTORY_COLUMNS, "index")
+    table = write_parquet(numbered.select(*HISTORY_COLUMNS, "index"), f"{out}/rows")
+    numbered = spark.read.parquet(table)
     write_export_files(numbered, f"{out}/exports", order=["index"])
     return numbered
 
