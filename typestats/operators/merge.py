@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from typestats.functions.encoding import sentinel_to_null
 from typestats.functions.timefn import TIME_MODES
 from typestats.schema import HISTORY_COLUMNS, KEY, SENTINEL_COLUMN, STORAGE_TYPES, TIME, USER
+from typestats.session import checkpoint_dir
 
 
 def to_history_columns(df: DataFrame) -> DataFrame:
@@ -77,6 +78,7 @@ def merge_conflicts(
     column-wise max) equals none of the versions, nulls equal to nulls.
     """
     # the versions feed two branches (their max and the comparison with it): computed once
+    checkpoint_dir(archive.sparkSession)
     versions = merge_inputs([archive, export_rows], time_mode).distinct().checkpoint(eager=True)
     others = [c for c in HISTORY_COLUMNS if c != KEY]
     merged = versions.groupBy(KEY).agg(

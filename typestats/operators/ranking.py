@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typestats.schema import KEY, TIME
-from typestats.session import shuffle_partitions
+from typestats.session import checkpoint_dir, shuffle_partitions
 
 
 def newest_first(time: str = TIME, key: str = KEY) -> list[Column]:
@@ -87,6 +87,7 @@ def _range_pieces(df: DataFrame, by: Sequence[str], order: Sequence[Column], par
     """
     p = partitions or shuffle_partitions(df.sparkSession)
     sort = [*(F.col(b).asc_nulls_first() for b in by), *order]
+    checkpoint_dir(df.sparkSession)
     return df.repartitionByRange(p, *sort).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 

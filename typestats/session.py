@@ -33,25 +33,17 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The folder for intermediate tables, which every executor must reach.
 
-    Read from the SparkContext, falling back to ``spark.checkpoint.dir``.  Jobs
-    that cut lineage or write intermediate tables need it; it must be a folder
-    every executor can reach.
+    That is the SparkContext's checkpoint folder, else the one that
+    ``spark.checkpoint.dir`` names, else one beside the session's tables in
+    ``spark.sql.warehouse.dir``.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            sc.setCheckpointDir(found)
-            found = sc.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder shared by all executors"
-        )
-    return found
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
