@@ -55,3 +55,20 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, "right")) - 1)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+
+
+class RollingHash:
+    """64-bit hashes of any pieces of some bytes, from sums over all bytes before them."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[data] * _powers_of(_BASE, len(data)), out=self.sums[1:])
+        self.inverse = _powers_of(pow(_BASE, -1, 2**64), len(data))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of data[start:end] for every piece; pieces are not empty."""
+        return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+
+    def all_of(self, length: int) -> np.ndarray:
+        """Hashes of all pieces of one length, in order; they are not scrambled."""
+        return (self.sums[length:] - self.sums[:-length]) * self.inverse[: len(self.inverse) - length + 1]
