@@ -113,9 +113,10 @@ def _confirmed(docs: DataFrame, families: DataFrame, shingle_words: int, percent
     sizes = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    # Texts move by shuffle whatever the number of members, which grows with them.
     compared = (
         id_and_text(docs)
-        .join(members, "doc_id")
+        .join(members.hint("merge"), "doc_id")
         .select("doc_id", "text", "family", "block", other)
         .select("doc_id", "text", "block", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
