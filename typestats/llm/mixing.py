@@ -66,14 +66,19 @@ def schedule_period(slots: dict[int, int]) -> list[tuple[int, int, int, int, int
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """All columns of `docs` and, prefixed `mix_`, each row's block, its release, deadline and slot, and its place there.
+    """Each row as `source_row` with its block, the block's release, deadline and slot, and the row's place there.
 
     `weights` has rows of (source, weight); by default a source weighs as much as
     its texts, and all sources end together.
     """
     spark = docs.sparkSession
     own_bytes = F.octet_length(F.coalesce(docs["text"], F.lit(""))).cast("long")
-    sized = docs.select("*", queue_of(docs["source"], QUEUES).alias("mix_queue"), own_bytes.alias("mix_bytes"))
+    sized = docs.select(
+        F.struct("*").alias("source_row"),
+        docs["doc_id"],
+        queue_of(docs["source"], QUEUES).alias("mix_queue"),
+        own_bytes.alias("mix_bytes"),
+    )
     held = {r["mix_queue"]: r["total"] for r in sized.groupBy("mix_queue").agg(F.sum("mix_bytes").alias("total")).collect()}
     shares = queue_shares(weights, QUEUES) if weights is not None else [float(held.get(q, 0)) for q in range(QUEUES)]
     slots = slots_by_weight({q: shares[q] for q in sorted(held)}) if held else {}
@@ -106,7 +111,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BL
         .withColumn("mix_k", F.col("mix_block") % F.col("mix_slots"))
         .join(period, ["mix_queue", "mix_k"])
         .select(
-            *(F.col(f"`{name}`") for name in docs.columns),
+            "source_row",
             "mix_block",
             (cycle + F.col("release_in")).alias("mix_release"),
             (cycle + F.col("deadline_in")).alias("mix_deadline"),
@@ -118,15 +123,15 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_bytes: int = BL
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """The documents, all columns, in the order of the schedule."""
-    order = ["mix_slot", "mix_place", "doc_id"]
-    return mix(docs, weights).repartitionByRange(*order).sortWithinPartitions(*order).select(*(F.col(f"`{name}`") for name in docs.columns))
+    order = ["mix_slot", "mix_place", "source_row.doc_id"]
+    return mix(docs, weights).repartitionByRange(*order).sortWithinPartitions(*order).select("source_row.*")
 
 
 def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The slot of every document when all sources are interleaved by their share of the corpus."""
     return mix(documents(spark, folder)).select(
-        "doc_id",
-        "source",
+        "source_row.doc_id",
+        "source_row.source",
         F.col("mix_block").alias("block"),
         F.col("mix_release").alias("release"),
         F.col("mix_deadline").alias("deadline"),
