@@ -18,7 +18,7 @@ from typestats.functions.encoding import (
     packed_id_status,
     unpack_hex_id,
 )
-from typestats.functions.text import double_text, file_sequence_number, padded_index, padded_speed
+from typestats.functions.text import double_text, file_sequence_number, file_sequence_order, padded_index, padded_speed
 from typestats.functions.timefn import round_to_second, truncate_to_second
 
 
@@ -140,3 +140,16 @@ def test_utc_month_edges(spark):
     got = [r[0] for r in df.select(utc_month(F.col("t"))).collect()]
     assert got == [dt.date(1969, 12, 1), dt.date(1970, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1),
                    dt.date(2024, 12, 1), None]
+
+
+def test_latest_file_by_a_number_of_any_length(spark):
+    names = ["results.csv", "results (9).csv", "results (0010).csv", f"results ({'9' * 25}).csv", f"results (1{'0' * 25}).csv"]
+    paths = spark.createDataFrame([(f"/exports/u1/{n}",) for n in reversed(names)], "path string")
+    assert [r[0].rpartition("/")[2] for r in paths.orderBy(file_sequence_order(F.col("path"))).collect()] == names
+
+
+def test_rounding_at_the_ends_of_the_range(spark):
+    top, low = 2**63 - 1, -(2**63)
+    df = spark.createDataFrame([(top,), (top - 1000,), (low,), (-500,), (-501,)], "t bigint")
+    rounded = [r[0] for r in df.select(round_to_second(F.col("t"))).collect()]
+    assert rounded == [top // 1000 * 1000, top // 1000 * 1000, -(-low // 1000 * 1000), 0, -1000]

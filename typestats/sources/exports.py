@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typestats.schema import STORAGE_COLUMNS, STORAGE_TYPES, USER
-from typestats.functions.text import file_sequence_number
+from typestats.functions.text import file_sequence_number, file_sequence_order
 
 # Text that parses as each storage type.  An empty field is null and always valid.
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -210,10 +210,10 @@ def export_manifest(lines: DataFrame, files: DataFrame) -> DataFrame:
 def latest_export(files: DataFrame) -> DataFrame:
     """Per user, the file with the greatest sequence number; ties go to the greater path.
 
-    A single partial-then-final max over (seq, path): no sort and no window.
+    A single partial-then-final max over (number, path): no sort and no window.
     """
-    best = F.max(F.struct(file_sequence_number(F.col("path")).alias("seq"), F.col("path").alias("path")))
-    return files.groupBy(USER).agg(best.alias("_b")).select(USER, F.col("_b.path").alias("path"), F.col("_b.seq").alias("seq"))
+    best = F.max(F.struct(file_sequence_order(F.col("path")).alias("number"), F.col("path").alias("path")))["path"]
+    return files.groupBy(USER).agg(best.alias("path")).select(USER, "path", file_sequence_number(F.col("path")).alias("seq"))
 
 
 def latest_export_lines(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
