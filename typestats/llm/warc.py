@@ -34,6 +34,7 @@ from typestats.session import scratch_path
 
 MIN_REVISIT_BYTES = 100
 READ_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20  # of records that a task reads before it hands them on
 GZIP = 16 + zlib.MAX_WBITS
 EPOCH = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -123,7 +124,7 @@ def write_streams(pages: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, out, place = f"{folder}/{uuid.uuid4().hex}.warc.gz", None, 0
         store, path = open_store(name)
-        zipper = zlib.compressobj(wbits=GZIP)
+        zipper = zlib.compressobj(1, wbits=GZIP)  # the normaliser compresses all anew
         for batch in batches:
             if out is None and batch.num_rows:
                 store.create_dir(path.rpartition("/")[0])
@@ -194,6 +195,7 @@ def read_members(index: DataFrame) -> DataFrame:
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for batch in batches:
             for name, group in groupby(batch.to_pylist(), key=lambda row: row["file"]):
                 store, path = open_store(name)
@@ -203,19 +205,21 @@ def read_members(index: DataFrame) -> DataFrame:
                         fields, block = next(split_records(iter([plain])))
                         cut = block.index(b"\r\n\r\n")
                         payload = block[cut + 4 :] if fields["WARC-Type"] == "response" else None
-                        yield pa.RecordBatch.from_pylist(
-                            [
-                                {
-                                    "page_id": page_of(fields["WARC-Record-ID"]),
-                                    "record_type": fields["WARC-Type"],
-                                    "refers_to": page_of(fields.get("WARC-Refers-To", "")),
-                                    "payload_bytes": int(parse_fields(block[:cut])["Content-Length"]),
-                                    "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-                                    "payload": payload,
-                                }
-                            ],
-                            schema,
+                        rows.append(
+                            {
+                                "page_id": page_of(fields["WARC-Record-ID"]),
+                                "record_type": fields["WARC-Type"],
+                                "refers_to": page_of(fields.get("WARC-Refers-To", "")),
+                                "payload_bytes": int(parse_fields(block[:cut])["Content-Length"]),
+                                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+                                "payload": payload,
+                            }
                         )
+                        size += len(plain)
+                        if size >= BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, schema)
+                            rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     return index.mapInArrow(read, "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 
