@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUM_TYPE = "decimal(38,12)"
+DECIMAL = "decimal(38,12)"
+DECIMAL_LIMIT = 1e15  # a sum of 10^11 smaller values fits DECIMAL
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of the non-null values, independent of partitioning and summation order.
+    """Mean of the non-null values; null when there are none.
 
-    The values are summed exactly as decimals with 12 fraction digits; the
-    sum is rounded once to a double (through its decimal text, which parses
-    correctly rounded) and divided by the count.  A double sum would differ in
-    its last bits between runs with different partitionings, and the printed
-    summaries would change with it.  Null when there are no values.
+    Every value is split in two.  Its decimal part, up to 12 fraction digits of
+    a value below 10^15, is summed exactly, so the sum does not depend on how
+    rows are partitioned.  What that part leaves over, nothing for values as
+    tests record them, is summed as a double; values of any size count in full.
     """
-    total = F.sum(c.cast(SUM_TYPE)).cast("string").cast("double")
+    part = F.coalesce(F.when(F.abs(c) < DECIMAL_LIMIT, c).cast(DECIMAL), F.lit(0).cast(DECIMAL))
+    total = F.sum(part).cast("string").cast("double") + F.sum(c - part.cast("string").cast("double"))
     return F.try_divide(total, F.count(c).cast("double"))

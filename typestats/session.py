@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 # A join side is broadcast only when its measured size at run time is below this.
 ADAPTIVE_BROADCAST_LIMIT = "32MB"
+# The JVM never compiles a method above this many bytes; it would interpret it for every row.
+# Beyond it Spark runs the operators of a stage one by one, in methods that do get compiled.
+GENERATED_METHOD_LIMIT = "8000"
 
 
 def build_session(
@@ -26,6 +29,7 @@ def build_session(
         .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.sql.autoBroadcastJoinThreshold", "-1")
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", ADAPTIVE_BROADCAST_LIMIT)
+        .config("spark.sql.codegen.hugeMethodLimit", GENERATED_METHOD_LIMIT)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -57,7 +61,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def tune(spark: SparkSession) -> None:
-    """Session settings the jobs rely on for planning speed.
+    """Session settings the jobs rely on for speed.
 
     Export parsing binds 24 columns through aliased expressions; Catalyst's
     constraint propagation multiplies those aliases combinatorially and can
@@ -69,8 +73,10 @@ def tune(spark: SparkSession) -> None:
     largest table, as the broadcast side).  Adaptive execution still
     broadcasts a join side whose measured shuffle output is below
     ADAPTIVE_BROADCAST_LIMIT, a size checked at run time.  The only explicit
-    broadcasts in the jobs are tables bounded by a partition or split count.
+    broadcasts in the jobs are tables bounded by a partition count, and file
+    headers below a measured size.
     """
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", GENERATED_METHOD_LIMIT)
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", ADAPTIVE_BROADCAST_LIMIT)

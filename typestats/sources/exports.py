@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from typestats.schema import STORAGE_COLUMNS, STORAGE_TYPES, USER
 from typestats.functions.text import file_sequence_number, file_sequence_order
 
-# Text that parses as each storage type.  An empty field is null and always valid.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BIGINT_PATTERN = r"^[+-]?[0-9]+$"
-BOOLEAN_PATTERN = r"(?i)^(true|false)$"
+# Text that parses as each typed storage type.  An empty field is null and always valid.
+FIELD_PATTERNS = {
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
+    "bigint": r"[+-]?[0-9]+",
+    "boolean": r"(?i:true|false)",
+}
+DOUBLE_PATTERN, BIGINT_PATTERN, BOOLEAN_PATTERN = (rf"^(?:{p})$" for p in FIELD_PATTERNS.values())
 
 # The header side is broadcast only when its measured size is below this.
 HEADER_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -38,26 +41,17 @@ def _strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
-def _only(raw: Column, allowed: str) -> Column:
-    """True when the text uses no character outside ``allowed`` (cheaper than a regex)."""
-    return F.translate(raw, allowed, "") == F.lit("")
+def _typed(fields: list[Column], kind: str) -> Column:
+    """The fields of one type as an array of values, null where a field is empty or does not parse.
 
-
-def _typed(raw: Column, kind: str) -> Column:
-    """The parsed value of a non-empty field, or null when it does not parse.
-
-    Numbers are restricted to digits, sign, point and exponent before the
-    cast, so spellings the cast would also take (' 5', 'NaN', '1.5d', hex
-    floats) are rejected, as DOUBLE_PATTERN and BIGINT_PATTERN describe.
+    All fields are checked by one expression over their joined text and cast as
+    one array, so the generated code does not grow with the number of columns.
+    The pattern comes first because the cast alone would also take spellings
+    such as ' 5', 'NaN', '1.5d' or 'yes'.
     """
-    if kind == "double":
-        return F.when(_only(raw, "0123456789+-.eE"), raw.try_cast("double"))
-    if kind == "bigint":
-        return F.when(_only(raw, "0123456789+-"), raw.try_cast("bigint"))
-    if kind == "boolean":
-        low = F.lower(raw)
-        return F.when(low.isin("true", "false"), low == F.lit("true"))
-    return raw
+    joined = F.array_join(F.array(*fields), "|", "")
+    checked = F.regexp_replace(joined, rf"(?<![^|])(?!(?:{FIELD_PATTERNS[kind]})(?![^|]))[^|]+", "?")
+    return F.split(checked, r"\|", -1).try_cast(f"array<{kind}>")
 
 
 def _file_headers(text: DataFrame, files: DataFrame | None) -> DataFrame:
@@ -90,10 +84,13 @@ def header_bytes(headers: DataFrame) -> int:
 
 
 def _join_headers(data: DataFrame, headers: DataFrame, broadcast_limit: int) -> DataFrame:
-    """Data lines joined to their file's header row, broadcasting the headers when measured small."""
+    """Data lines with their file's header row, broadcasting the headers when measured small.
+
+    Lines of a file without a header line stay, with nulls for the header.
+    """
     if header_bytes(headers) <= broadcast_limit:
-        return data.join(F.broadcast(headers), "path")
-    return data.join(headers, "path")
+        return data.join(F.broadcast(headers), "path", "left")
+    return data.join(headers, "path", "left")
 
 
 def _data_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,40 +112,49 @@ def parse_export_lines(
     line, else 'field_count' (column null) or 'bad_value' with the first header
     column, in header order, whose field does not parse.
 
-    Lines are split before the join and header positions resolved per file,
-    so a validity filter that Catalyst pushes into this plan re-evaluates only
-    cheap element lookups and the per-field type checks.
+    Every line of a file without a header line counts as 'field_count'.
+
+    The fields are put in storage order as one array, then checked and cast
+    type by type, which keeps the stage within the size that compiles.
     """
     text, data = _data_lines(lines)
     joined = _join_headers(data, _file_headers(text, files), broadcast_limit)
-    values: list[Column] = []
-    bad_positions: list[Column] = []
+    places = [F.col(f"_p{i}") for i in range(len(STORAGE_COLUMNS))]
+    fields = [F.get(F.col("_fields"), p - 1) for p in places]
+    line = ["path", "line_no", USER, "line"]
+    ordered = joined.select(
+        *line,
+        F.coalesce(F.size("_fields") == F.col("_width"), F.lit(False)).alias("_complete"),
+        F.array(*places).alias("_places"),
+        F.array(*fields).alias("_ordered"),
+    )
+    of_kind = {k: [i for i, c in enumerate(STORAGE_COLUMNS) if STORAGE_TYPES[c] == k] for k in FIELD_PATTERNS}
+    typed = ordered.select(
+        "*", *[_typed([F.get("_ordered", F.lit(i)) for i in at], k).alias(f"_{k}") for k, at in of_kind.items()]
+    )
+    values, bad = {}, []
     for i, c in enumerate(STORAGE_COLUMNS):
-        raw = F.get(F.col("_fields"), F.col(f"_p{i}") - 1)
-        raw = F.when(raw != "", raw)
-        kind = STORAGE_TYPES[c]
-        val = _typed(raw, kind)
-        values.append(val.cast(kind).alias(c))
-        if kind != "string":
-            bad_positions.append(F.when(raw.isNotNull() & val.isNull(), F.col(f"_p{i}")))
-    count_ok = F.size(F.col("_fields")) == F.col("_width")
-    first_bad = F.least(*bad_positions)
-    reason = F.when(~count_ok, F.lit("field_count")).when(first_bad.isNotNull(), F.lit("bad_value"))
+        raw, kind = F.get("_ordered", F.lit(i)), STORAGE_TYPES[c]
+        if kind == "string":
+            values[c] = F.nullif(raw, F.lit(""))
+        else:
+            values[c] = F.get(f"_{kind}", F.lit(of_kind[kind].index(i)))
+            bad.append(F.when((raw != "") & values[c].isNull(), F.get("_places", F.lit(i))))
+    found = typed.select(
+        *line, "_complete", "_places", *[v.alias(c) for c, v in values.items()], F.array_min(F.array(*bad)).alias("_bad")
+    )
+    reason = F.when(~F.col("_complete"), F.lit("field_count")).when(F.col("_bad").isNotNull(), F.lit("bad_value"))
     # the header name at the first bad position is the storage column found there
-    named = None
-    for i, c in enumerate(STORAGE_COLUMNS):
-        if STORAGE_TYPES[c] != "string":
-            at = first_bad == F.col(f"_p{i}")
-            named = F.when(at, F.lit(c)) if named is None else named.when(at, F.lit(c))
-    column = F.when(count_ok & first_bad.isNotNull(), named)
-    parsed = joined.select(
+    names = F.array(*[F.lit(c) for c in STORAGE_COLUMNS])
+    column = F.get(names, F.array_position("_places", F.col("_bad")).cast("int") - 1)
+    parsed = found.select(
         "path",
         "line_no",
         F.col(USER).cast("bigint").alias(USER),
         "line",
-        *values,
+        *STORAGE_COLUMNS,
         reason.alias("reason"),
-        column.alias("column"),
+        F.when(F.col("_complete"), column).alias("column"),
     )
     # A one-row generator keeps Catalyst from pushing a later filter on these
     # columns (valid lines, quarantined lines) back into the parse, where every
@@ -170,26 +176,6 @@ def read_exports_validated(lines: DataFrame, files: DataFrame | None) -> DataFra
     return valid_export_rows(parse_export_lines(lines, files))
 
 
-def export_rows_indexed(lines: DataFrame, files: DataFrame | None) -> DataFrame:
-    """Valid export rows in analysis shape with their 0-based position among the file's valid rows.
-
-    The position is a row_number over the file's valid lines, partitioned by
-    path: a file is one user's recent span, so a window over one file is
-    bounded by the export size, not by the history.
-    """
-    from pyspark.sql import Window
-
-    rows = read_exports_validated(lines, files)
-    w = Window.partitionBy("path").orderBy("line_no")
-    return rows.select(
-        "path",
-        USER,
-        (F.row_number().over(w) - 1).cast("bigint").alias("index"),
-        *[c for c in STORAGE_COLUMNS if c != "timestamp"],
-        F.timestamp_millis(F.col("timestamp")).alias("timestamp"),
-    )
-
-
 def export_manifest(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each file with its user, the sequence number in its name and its size in bytes.
 
