@@ -61,10 +61,13 @@ def merge_inputs(inputs: Sequence[DataFrame | None], time_mode: str = "round") -
 
 
 def merge_history(
-    archive: DataFrame | None, export_rows: DataFrame | None, time_mode: str = "round"
+    archive: DataFrame | None,
+    export_rows: DataFrame | None,
+    time_mode: str = "round",
+    columns: Sequence[str] = HISTORY_COLUMNS,
 ) -> DataFrame:
-    """Merge the archive and the export rows into one row per test id."""
-    return merge_by_key(merge_inputs([archive, export_rows], time_mode), KEY, HISTORY_COLUMNS)
+    """Merge the archive and the export rows into one row per test id, with the id and the named columns."""
+    return merge_by_key(merge_inputs([archive, export_rows], time_mode), KEY, columns)
 
 
 def merge_conflicts(

@@ -7,6 +7,8 @@ what it wrote, read back, so the returned DataFrame does not recompute it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ from typestats.functions.stats import exact_mean
 from typestats.functions.text import double_text, value_text
 from typestats.functions.timefn import epoch_ms_to_timestamp
 from typestats.operators import encoding, profile, report, summary
-from typestats.operators.merge import merge_conflicts, to_history_columns
+from typestats.operators.merge import merge_conflicts, merge_history
 from typestats.operators.ranking import index_within, newest_first, oldest_first, running_max_before, top_n_per_group
 from typestats.plans.tables import Tables
-from typestats.schema import FIXED_INFERENCE_TYPES, HISTORY_COLUMNS, KEY, METRIC, STORAGE_COLUMNS, STORAGE_TYPES, TIME, USER
-from typestats.session import scratch_path
+from typestats.schema import FIXED_INFERENCE_TYPES, HISTORY_COLUMNS, KEY, METRIC, RESTARTS, STORAGE_COLUMNS, STORAGE_TYPES, TIME, USER
+from typestats.session import scratch_path, tune
 from typestats.sources import archive as store
 from typestats.sources import exports
 from typestats.sources.sinks import write_lines_per_user, write_parquet
@@ -138,11 +140,41 @@ def transposed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merge
 
-def _merged_and_parsed(t: Tables, time_mode: str = "round") -> tuple[DataFrame, DataFrame]:
-    from typestats.operators.merge import merge_history
+def _parsed_once(lines: DataFrame, files: DataFrame | None, out: str) -> DataFrame:
+    """All parsed export lines, for jobs that need both the rows and the quarantine.
+
+    The quarantine is written under ``out``, as a version of its own for each run.
+    """
+    parsed = _frozen(exports.parse_export_lines(lines, files))
+    store.write_next_version(lines.sparkSession, exports.quarantined_lines(parsed), f"{out}/quarantine")
+    return parsed
+
+
+def save_merge(
+    archive: DataFrame | None, lines: DataFrame, files: DataFrame | None, out: str, time_mode: str = "round"
+) -> DataFrame:
+    """Merge export lines into the newest archive version under ``out`` and save the next one, which is returned.
+
+    The first run starts from ``archive``.  Later runs start from what the last
+    one saved, so tests stay although the export that brought them is gone.
+    """
+    spark = lines.sparkSession
+    rows = exports.valid_export_rows(_parsed_once(lines, files, out))
+    saved = store.read_latest(spark, f"{out}/archive")
+    merged = merge_history(archive if saved is None else saved, rows, time_mode)
+    _, path = store.write_next_version(spark, merged, f"{out}/archive")
+    return spark.read.parquet(path)
+
+
+def merge_export_files(
+    spark: SparkSession, path_glob: str, out_dir: str, files: DataFrame | None = None, archive: DataFrame | None = None
+) -> DataFrame:
+    """Merge export files on disk into the archive under ``out_dir``.
 
-    parsed = exports.parse_export_lines(t.export_lines, t.export_files)
-    return merge_history(t.archive, exports.valid_export_rows(parsed), time_mode), parsed
+    ``files`` names each path's user_id.  ``archive`` is where the first run starts, by default with nothing.
+    """
+    tune(spark)
+    return save_merge(archive, read_numbered_lines(spark, path_glob), files, out_dir.rstrip("/"))
 
 
 def _frozen(df: DataFrame) -> DataFrame:
@@ -159,23 +191,28 @@ def _frozen(df: DataFrame) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _merged_history(t: Tables) -> DataFrame:
-    """The merged history (archive and exports), computed once for a multi-branch report."""
-    merged, _ = _merged_and_parsed(t)
-    return _frozen(merged)
+SUMMARY_COLUMNS = [USER, TIME, METRIC, RESTARTS]
+
+
+def _merge_of(t: Tables, columns: Sequence[str]) -> DataFrame:
+    """The merged history (archive and exports) with the id and the named columns."""
+    return merge_history(t.archive, t.export_rows(), columns=columns)
+
+
+def _merged_history(t: Tables, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
+    """The same, computed once for a report of several branches."""
+    return _frozen(_merge_of(t, columns))
 
 
 def merge_into_archive(spark: SparkSession, folder: str, out_dir: str | None = None, time_mode: str = "round") -> DataFrame:
     """Merge every export file into the archive and save it as a new archive version.
 
-    The quarantine of unreadable lines is written next to it.  Returns the
-    saved version, read back.
+    With an output folder that holds earlier versions, the merge builds on the
+    newest complete one.  The quarantine of unreadable lines is written next to
+    it.  Returns the saved version, read back.
     """
-    out = _out(spark, out_dir, "merge")
-    merged, parsed = _merged_and_parsed(Tables(spark, folder), time_mode)
-    write_quarantine(parsed, f"{out}/quarantine")
-    _, path = store.write_next_version(spark, merged, f"{out}/archive")
-    return spark.read.parquet(path)
+    t = Tables(spark, folder)
+    return save_merge(t.archive, t.export_lines, t.export_files, _out(spark, out_dir, "merge"), time_mode)
 
 
 def merge_truncated_time(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -199,9 +236,7 @@ def consolidate_exports(spark: SparkSession, folder: str, out_dir: str | None =
     """
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "consolidated")
-    parsed = exports.parse_export_lines(t.export_lines, t.export_files)
-    write_quarantine(parsed, f"{out}/quarantine")
-    rows = exports.valid_export_rows(parsed).select(*HISTORY_COLUMNS).distinct()
+    rows = exports.valid_export_rows(_parsed_once(t.export_lines, t.export_files, out)).select(*HISTORY_COLUMNS).distinct()
     numbered = index_within(rows, [USER], newest_first(), name="index")
     table = write_parquet(numbered.select(*HISTORY_COLUMNS, "index"), f"{out}/rows")
     numbered = spark.read.parquet(table)
@@ -238,8 +273,7 @@ def write_export_files(rows: DataFrame, out: str, order: list[str]) -> str:
 def archive_as_export_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the merged archive as one export file per user, newest first, and read the files back."""
     out = _out(spark, out_dir, "as-export")
-    merged, _ = _merged_and_parsed(Tables(spark, folder))
-    ordered = index_within(merged, [USER], newest_first(), name="_newest")
+    ordered = index_within(_merge_of(Tables(spark, folder), HISTORY_COLUMNS), [USER], newest_first(), name="_newest")
     write_export_files(ordered, out, order=["_newest"])
     lines = read_numbered_lines(spark, f"{out}/{USER}=*/*.txt")
     files = lines.where(F.col("line_no") == 0).select(
@@ -264,12 +298,12 @@ def recency_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_time_index(spark: SparkSession, folder: str) -> DataFrame:
     """One gap-free position per test over all users, oldest first."""
-    hist = Tables(spark, folder).archive_history().select(KEY, USER, TIME)
+    hist = Tables(spark, folder).archive_history([USER, TIME])
     return index_within(hist, [], oldest_first(), name="index").select(KEY, USER, TIME, "index")
 
 
-def _indexed_history(spark: SparkSession, folder: str) -> DataFrame:
-    hist = Tables(spark, folder).archive_history()
+def _indexed_history(spark: SparkSession, folder: str, columns: Sequence[str] = (USER, TIME, METRIC)) -> DataFrame:
+    hist = Tables(spark, folder).archive_history(columns)
     return index_within(hist, [USER], newest_first(), name="index")
 
 
@@ -294,7 +328,7 @@ def earliest_k(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     The oldest rows come from a skew-safe top-n; their recency index is the
     user's row count minus their place from the oldest, so no full index is needed.
     """
-    hist = _frozen(Tables(spark, folder).archive_history())
+    hist = _frozen(Tables(spark, folder).archive_history([USER, TIME, METRIC]))
     sizes = hist.groupBy(USER).agg(F.count("*").alias("_n"))
     old = top_n_per_group(hist, [USER], oldest_first(), k, "pos")
     return old.join(sizes, USER).select(
@@ -311,7 +345,7 @@ def history_before_window(spark: SparkSession, folder: str, n: int = summary.REC
 
 def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The whole history packed: two-integer ids, counter structs, timestamps and the recency index."""
-    rows = encoding.to_compact(_indexed_history(spark, folder), keep_text_id="id_text")
+    rows = encoding.to_compact(_indexed_history(spark, folder, HISTORY_COLUMNS), keep_text_id="id_text")
     return rows.select(USER, "id_text", "index", *STORAGE_COLUMNS)
 
 
@@ -320,7 +354,7 @@ def user_lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wpm_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.speed_histogram(_frozen(Tables(spark, folder).archive_history()))
+    return summary.speed_histogram(_frozen(Tables(spark, folder).archive_history([USER, METRIC])))
 
 
 # ---------------------------------------------------------------- packed tables
@@ -383,7 +417,7 @@ def per_mode_summary(spark: SparkSession, folder: str) -> DataFrame:
     figures are also given per mode; total_rows counts the user's tests in that
     mode and the indexes count within it.
     """
-    figures = summary.summarize(_merged_history(Tables(spark, folder)), MODE_KEYS, with_restarts=True)
+    figures = summary.summarize(_merged_history(Tables(spark, folder), [*SUMMARY_COLUMNS, "mode", "mode2"]), MODE_KEYS, with_restarts=True)
     return figures.select(*MODE_KEYS, "total_rows", "mean_wpm", "best_wpm", "best_index", "worst_wpm", "worst_index",
                           "restart_rate")
 
@@ -393,7 +427,7 @@ def restart_trend(spark: SparkSession, folder: str) -> DataFrame:
 
     Shows whether a user restarts less often as their speed rises.
     """
-    return summary.monthly_trend(_merged_history(Tables(spark, folder)), [USER])
+    return summary.monthly_trend(_merge_of(Tables(spark, folder), SUMMARY_COLUMNS), [USER])
 
 
 def stats_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,17 +463,17 @@ def padded_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = N
 def append_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The archive update run: merge, save the new archive version, write each user's four summary lines.
 
-    The summary is computed from the saved version, read back.
+    The summary is computed from the saved version, read back.  A further run into
+    the same output folder builds on the archive there and adds its own outputs.
     """
     out = _out(spark, out_dir, "append")
-    merged, parsed = _merged_and_parsed(Tables(spark, folder))
-    write_quarantine(parsed, f"{out}/quarantine")
-    _, path = store.write_next_version(spark, merged, f"{out}/archive")
-    saved = spark.read.parquet(path)
+    t = Tables(spark, folder)
+    saved = save_merge(t.archive, t.export_lines, t.export_files, out)
     lines = report.summary_lines(summary.summarize(saved, [USER]))
-    written = write_parquet(lines, f"{out}/summary_table")
+    _, written = store.write_next_version(spark, lines, f"{out}/summary_table")
     lines = spark.read.parquet(written)
-    write_lines_per_user(lines, f"{out}/summary", ["line_no"])
+    texts = f"{out}/summary"
+    write_lines_per_user(lines, store.version_path(texts, store.next_version(spark, texts)), ["line_no"])
     return lines
 
 
@@ -467,7 +501,7 @@ def personal_best_timeline(spark: SparkSession, folder: str) -> DataFrame:
     as a personal best ('true'), to audit the flag against the speeds.
     Earlier means oldest first: time ascending (null time oldest), then id.
     """
-    hist = _merged_history(Tables(spark, folder)).select(USER, KEY, TIME, METRIC, "isPb")
+    hist = _merge_of(Tables(spark, folder), [USER, TIME, METRIC, "isPb"])
     prior = running_max_before(hist, [USER], oldest_first(), METRIC, "previous_best")
     raised = prior.where(F.col(METRIC).isNotNull() & (F.col("previous_best").isNull() | (F.col(METRIC) > F.col("previous_best"))))
     return raised.select(USER, KEY, TIME, METRIC, "previous_best", F.coalesce(F.col("isPb") == "true", F.lit(False)).alias("flagged"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from typestats.operators.merge import merge_history, to_history_columns
+from typestats.operators.merge import merge_history
+from typestats.schema import HISTORY_COLUMNS
 from typestats.session import tune
 from typestats.sources.exports import read_exports_validated
 
@@ -39,10 +42,6 @@ class Tables:
     def export_rows(self) -> DataFrame:
         return read_exports_validated(self.export_lines, self.export_files)
 
-    def merged(self, time_mode: str = "round") -> DataFrame:
-        """The archive merged with every valid export row."""
-        return merge_history(self.archive, self.export_rows(), time_mode)
-
-    def archive_history(self) -> DataFrame:
-        """The archive alone made one row per id, as the merge would."""
-        return merge_history(to_history_columns(self.archive), None)
+    def archive_history(self, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
+        """The archive alone made one row per id, as the merge would; only the named columns are read."""
+        return merge_history(self.archive, None, columns=columns)

@@ -64,8 +64,12 @@ def write_version(df: DataFrame, root: str, version: int, compression: str = "zs
     return out
 
 
-def write_next_version(spark: SparkSession, df: DataFrame, root: str, compression: str = "zstd") -> tuple[int, str]:
-    """Write ``df`` as the version after every existing one (complete or not)."""
+def next_version(spark: SparkSession, root: str) -> int:
+    """The version after every existing one, complete or not."""
     existing = list_versions(spark, root, complete_only=False)
-    version = (existing[-1] + 1) if existing else 1
+    return existing[-1] + 1 if existing else 1
+
+
+def write_next_version(spark: SparkSession, df: DataFrame, root: str, compression: str = "zstd") -> tuple[int, str]:
+    version = next_version(spark, root)
     return version, write_version(df, root, version, compression)
