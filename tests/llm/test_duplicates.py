@@ -65,6 +65,19 @@ def test_near_duplicates(docs, no_docs, odd_rows):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_share_a_doc_id(spark, no_docs, odd_rows):
+    one, other = odd_rows[0][1], odd_rows[3][1]
+    texts = [(1, one), (2, one + " end"), (2, ""), (2, None), (3, other), (4, other + " end"), (4, one), (5, None), (7, "a b"), (7, "a b")]
+    rows = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts], no_docs.schema)
+    found = Counter((r["doc_id"], r["component_id"]) for r in near_duplicates(rows).collect())
+    assert found == Counter({(1, 1): 1, (2, 1): 3, (3, 1): 1, (4, 1): 2, (5, 5): 1, (7, 7): 2})
+    exact = drop_exact_copies(rows)
+    assert Counter(r["text"] or "" for r in exact.collect()) == Counter({t or "" for _, t in texts})
+    assert max(r["doc_id"] for r in exact.where(F.col("text") == one).collect()) == 4
+    near = [r["text"] for r in drop_near_copies(rows.where("text <> ''")).collect()]
+    assert len(near) == 3 and sorted(t[:9] for t in near) == sorted([one[:9], other[:9], "a b"])
+
+
 def test_dropping_copies_keeps_all_columns(docs):
     for kept in (drop_exact_copies(docs), drop_near_copies(docs)):
         assert kept.schema == docs.schema

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typestats.llm.fingerprint import fingerprint
-from typestats.llm.tables import documents, id_and_text, keep_documents, written
+from typestats.llm.tables import documents, id_and_text, keep_rows, written
 
 SLICE_ROWS = 5000
 COMPARE_BYTES = 1 << 20
@@ -113,8 +113,8 @@ def exact_groups(docs: DataFrame, fingerprints=fingerprint_column, slice_rows: i
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, with only the largest doc_id left of equal texts."""
-    return keep_documents(docs, exact_groups(docs).where("kept"))
+    """The documents, all columns, with only one row of the largest doc_id left of equal texts."""
+    return keep_rows(docs, lambda texts: exact_groups(texts).where("kept"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

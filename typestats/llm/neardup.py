@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from typestats.llm.bytehash import mixed
 from typestats.llm.components import connected_components
 from typestats.llm.shingles import shingle_sets
-from typestats.llm.tables import documents, id_and_text, keep_documents, written
+from typestats.llm.tables import documents, id_and_text, keep_rows, written
 
 COLLECTIONS = 16
 HASHES = 3  # in each collection
@@ -124,8 +124,11 @@ def _confirmed(docs: DataFrame, families: DataFrame, shingle_words: int, percent
     def compare(group: pa.Table) -> pa.Table:
         ids, texts = group.column("doc_id").to_numpy(), group.column("text").combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-        apart = group.column("block").to_numpy() if group.column("low")[0] != group.column("high")[0] else None
-        links = np.array(linked_rows(list(shingle_sets(texts, shingle_words)), apart, percent), np.int64).reshape(-1, 2)
+        sets = list(shingle_sets(texts, shingle_words))
+        filled = np.array([i for i, s in enumerate(sets) if len(s)], np.int64)  # a doc_id may also have a text without words
+        ids = ids[filled]
+        apart = group.column("block").to_numpy()[filled] if group.column("low")[0] != group.column("high")[0] else None
+        links = np.array(linked_rows([sets[i] for i in filled], apart, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     return compared.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
@@ -142,13 +145,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = written(sets, "distinct-sets")
     families = _families(sets).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     families = written(families.join(sets.select("doc_id", "n_shingles"), "doc_id"), "families")
-    links = written(_confirmed(docs, families, shingle_words, percent), "links")
-    groups = connected_components(links)
+    # A doc_id with several texts joins the groups of all of them.
+    repeated = sketches.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null")
+    own = sketches.join(repeated, "doc_id").select(F.col("doc_id").alias("a"), *SET).distinct()
+    own = own.join(sets.select(*SET, F.col("doc_id").alias("b")), SET).select("a", "b")
+    links = written(_confirmed(docs, families, shingle_words, percent).unionByName(own), "links")
+    groups = written(connected_components(links), "groups")
     of_set = sets.join(groups, sets["doc_id"] == groups["node"], "left").select(
         *SET, F.coalesce("component", "doc_id").alias("of_set")
     )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("of_set", "doc_id"))
-    return sketches.join(of_set, SET, "left").select(
+    of_id = groups.join(repeated, groups["node"] == repeated["doc_id"], "left_semi").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("of_id")
+    )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("of_id", "of_set", "doc_id"))
+    return sketches.join(of_set, SET, "left").join(of_id, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -157,8 +167,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, with one document left of each group of near-duplicates."""
-    return keep_documents(docs, near_duplicates(docs).where("kept"))
+    """The documents, all columns, with one row left of each group of near-duplicates."""
+    return keep_rows(docs, lambda texts: near_duplicates(texts).where("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

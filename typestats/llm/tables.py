@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,22 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
 
 
-def keep_documents(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns as they are, whose doc_id is in `kept_ids` (a null id matches a null id)."""
-    ids = kept_ids.select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept_id"]), "left_semi")
+def keep_rows(docs: DataFrame, kept_ids: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `docs`, all columns as they are, whose doc_id is among those that `kept_ids` finds in a table of texts.
+
+    If some rows repeat or lack a doc_id, every row is judged under a number of
+    its own instead.  The numbers rise with doc_id, from null on.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    if unclear.isEmpty():
+        ids = kept_ids(docs).select(F.col("doc_id").alias("__kept_id"))
+        return docs.join(ids, docs["doc_id"] == ids["__kept_id"], "left_semi")
+    order = ["doc_id", F.xxhash64("text"), F.rand(1)]  # rows of one doc_id spread over many tasks
+    sorted_rows = docs.repartitionByRange(*order).sortWithinPartitions("doc_id")
+    numbered = written(
+        sorted_rows.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("source_row")), "numbered-rows"
+    )
+    return numbered.join(kept_ids(numbered).select("doc_id"), "doc_id", "left_semi").select("source_row.*")
 
 
 def queue_of(source: Column, queues: int) -> Column:
