@@ -54,3 +54,16 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert "user name=bob\nHello" in found.where("speaker = 'ann'").first()["text"]
     assert spark.createDataFrame([("Hi <\\|im_end|>",)], "t string").select(original_text("t")).first()[0] == "Hi <|im_end|>"
     assert rotate_perspectives(chats.limit(0)).count() == 0
+
+
+def test_parts_of_a_long_conversation_begin_with_the_opening(spark):
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "system", "Be brief.")]
+    rows += [(1, i, "system" if i == 70 else ("ann", "bob")[i % 2], f"turn {i}") for i in range(2, 150)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = rotate_perspectives(chats).where("speaker = 'ann'").orderBy("part").collect()
+    whole = rotate_perspectives(chats, part_turns=1000).where("speaker = 'ann'").first()["text"]
+    opening = "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>system\nBe brief.<|im_end|>\n"
+    assert len(parts) == 3 and all(r["text"].startswith(opening) for r in parts)
+    assert "".join(r["text"][r["own_start"] :] for r in parts) == whole
+    learned = [r["text"][s["start"] : s["end"]] for r in parts for s in r["loss_spans"]]
+    assert learned == [f"turn {i}<|im_end|>" for i in range(2, 150, 2) if i != 70]

@@ -5,7 +5,9 @@ that speaker as the assistant and all others as named users, and the mask marks
 the stretches the loss applies to, which are the assistant's words and end mark.
 
 A conversation is cut into parts by turn number, so that a very long one spreads
-over many tasks.  Markers inside a text are escaped with a backslash, which
+over many tasks.  Every part begins with the narrators' opening turns, those before
+anybody else speaks.  A part's own text starts at `own_start`; these texts, in the
+order of `part`, make up the whole dialogue.  Markers inside a text are escaped with a backslash, which
 `original_text` takes out again.
 
 Defined results: a null role speaks as "unknown" and a null text is an empty
@@ -85,12 +87,33 @@ def rotate_perspectives(
     parts = turns.groupBy("conv_id", "part").agg(
         F.sort_array(F.array_distinct(F.collect_list(F.struct("turn", "speaker", "text")))).alias("turns")
     )
+    # Narrators' turns up to the first one of a speaker, with the part they stand in.
+    order = F.struct("turn", "speaker", "text")
+    narrated = F.col("speaker").isin(list(narrators))
+    first = turns.where(~narrated).groupBy("conv_id").agg(F.min(order).alias("first")).withColumnRenamed("conv_id", "of")
+    openings = (
+        turns.where(narrated)
+        .join(first, F.col("conv_id").eqNullSafe(F.col("of")))
+        .where(order < F.col("first"))
+        .groupBy(F.col("conv_id").alias("opened"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text", "part"))).alias("opening"))
+    )
+    parts = parts.join(openings, F.col("conv_id").eqNullSafe(F.col("opened")), "left")
+    earlier = F.filter(F.coalesce("opening", F.array().cast("array<struct<turn:bigint,speaker:string,text:string,part:bigint>>")), lambda turn: turn["part"] < F.col("part"))
     speakers = (
         turns.where(~F.col("speaker").isin(list(narrators))).select(F.col("conv_id").alias("of"), "speaker").distinct()
     )
     return (
         parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
-        .select("conv_id", "speaker", "part", F.size("turns").alias("n_turns"), _render(F.col("turns"), F.col("speaker"), narrators).alias("pieces"))
+        .select(
+            "conv_id",
+            "speaker",
+            "part",
+            F.size("turns").alias("n_turns"),
+            _render(earlier, F.col("speaker"), narrators).alias("before"),
+            _render(F.col("turns"), F.col("speaker"), narrators).alias("own"),
+        )
+        .withColumn("pieces", F.concat("before", "own"))
         .select(
             "conv_id",
             "speaker",
@@ -98,6 +121,7 @@ def rotate_perspectives(
             "n_turns",
             F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("text"),
             _learned_spans(F.col("pieces")).alias("loss_spans"),
+            F.aggregate("before", F.lit(0), lambda n, p: n + F.length(p["text"])).alias("own_start"),
         )
     )
 
