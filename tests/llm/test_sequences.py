@@ -6,6 +6,7 @@ import math
 import os
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from typestats.llm.language import score
-from typestats.llm.mixing import in_mixed_order, mix, schedule_period, slots_by_weight
+from typestats.llm.mixing import in_mixed_order, mix, schedule
 from typestats.llm.packing import END_ID, WINDOW, pack
 from typestats.llm.quality import drop_low_quality, judge
 
@@ -49,13 +50,32 @@ def test_packing_keeps_every_token_once(docs, no_docs, odd_rows, tokenizer_file)
 
 
 def test_schedule_stays_within_a_block_of_every_weight():
-    slots = slots_by_weight({0: 0.5, 1: 0.3, 2: 0.15, 3: 0.05}, 100)
+    parts = {0: 500_003, 1: 300_007, 2: 150_001, 3: 49_979, 4: 10}
+    total = sum(parts.values())
     placed = Counter()
-    for queue, k, release, deadline, slot in schedule_period(slots):
+    for queue, k, release, deadline, slot in schedule({q: Fraction(n, 7) for q, n in parts.items()}, dict.fromkeys(parts, 10**9)):
+        if slot == 200_000:
+            break
         assert release <= slot < deadline and placed[queue] == k
         placed[queue] += 1
-        assert all(abs(placed[q] - (slot + 1) * n / 100) < 1 for q, n in slots.items())
-    assert placed == slots
+        assert all(abs(placed[q] * total - (slot + 1) * n) < total for q, n in parts.items())
+    assert sum(placed.values()) == 200_000
+
+
+def test_schedule_places_every_block_of_sources_that_end_early_or_have_no_weight():
+    blocks = {0: 3, 1: 50, 2: 4}
+    rows = list(schedule({0: Fraction(9), 1: Fraction(1)}, blocks))
+    assert Counter(r[0] for r in rows) == blocks and len({r[4] for r in rows}) == 57
+    assert all(release <= slot < deadline for _, _, release, deadline, slot in rows)
+    assert [r[0] for r in rows[-4:]] == [2] * 4
+
+
+def test_many_sources_are_mixed_each_at_its_own_weight(spark, no_docs):
+    rows = [(i, "x" * 100, "en", f"source {i % 1500}", 1) for i in range(6000)]
+    found = mix(spark.createDataFrame(rows, no_docs.schema), block_bytes=100).select("source_row.source", "mix_slot").collect()
+    assert len({r["mix_slot"] for r in found}) == 6000
+    for quarter in range(4):
+        assert len({r["source"] for r in found if r["mix_slot"] // 1500 == quarter}) == 1500
 
 
 def test_mixing_keeps_every_row(docs, no_docs, odd_rows):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def queue_shares(weights: DataFrame, queues: int) -> list[float]:
     return shares
 
 
+def source_key(source: Column) -> Column:
+    """A 64-bit number for each source."""
+    return F.xxhash64(source)
+
+
+def weights_by_source(weights: DataFrame) -> dict[int, Fraction]:
+    """Each source's exact weight by its key, from rows of (source, weight)."""
+    rows = weights.groupBy(source_key(F.col("source")).alias("key")).agg(F.sum("weight").alias("weight")).collect()
+    return {r["key"]: Fraction(r["weight"] or 0) for r in rows}
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """`df` as a Parquet table in the shared checkpoint folder.
 
