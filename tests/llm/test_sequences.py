@@ -49,6 +49,24 @@ def test_packing_keeps_every_token_once(docs, no_docs, odd_rows, tokenizer_file)
     assert pack(no_docs, tokenizer_file).count() == 0
 
 
+def test_packing_keeps_the_weights_of_sources_apart(spark, no_docs, tokenizer_file):
+    # Hashed into 1024 queues, some of these sources would share one.
+    names = [f"source {i}" for i in range(200)]
+    pairs = defaultdict(list)
+    for name, queue in spark.createDataFrame([(n,) for n in names], "n string").select("n", F.pmod(F.xxhash64("n"), F.lit(1024))).collect():
+        pairs[queue].append(name)
+    one, other = next(p for p in pairs.values() if len(p) > 1)[:2]
+    rows = [(i, "word " * 500, "en", one if i < 60 else other, 1) for i in range(120)]
+    weights = spark.createDataFrame([(one, 3.0), (other, 1.0)], "source string, weight double")
+    pieces = pack(spark.createDataFrame(rows, no_docs.schema).coalesce(1), tokenizer_file, weights).collect()
+    first = sorted({r["sequence_id"] for r in pieces})[:8]
+    sent = Counter()
+    for r in pieces:
+        if r["sequence_id"] in first:
+            sent[r["doc_id"] < 60] += r["length"]
+    assert 0.7 < sent[True] / sent.total() < 0.8
+
+
 def test_schedule_stays_within_a_block_of_every_weight():
     parts = {0: 500_003, 1: 300_007, 2: 150_001, 3: 49_979, 4: 10}
     total = sum(parts.values())

@@ -10,9 +10,6 @@ source runs dry goes, together with each source's unspent credit, to a second
 pass over evenly mixed remains, which packs everything.  Only the last window of
 a task of this pass is padded.
 
-Sources share a fixed number of queues by hash, so the table of shares has a
-bounded size however many sources there are.
-
 Defined results: a null text is an empty document, which still has its end token.
 A null source is a source of its own.  Rows that repeat a doc_id are packed as
 documents of their own.  An empty table gives no sequences.
@@ -30,11 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typestats.llm.tables import documents, queue_of, queue_shares, written
+from typestats.llm.tables import documents, source_key, weights_by_source, written
 from typestats.llm.tokens import load_encoding, token_ids
 
 WINDOW = 2048
-QUEUES = 1024
 END_ID = 1
 PACKET = 256  # a queue saves up credit for a piece of this size, unless a document ends before
 SLACK = 4 * WINDOW  # credit that an empty queue may gather before its partition waits for more input
@@ -46,21 +42,21 @@ PIECES = pa.schema(
         ("start", pa.int64()),
         ("length", pa.int64()),
         ("doc_tokens", pa.int64()),
-        ("queue", pa.int32()),
+        ("queue", pa.int64()),
         ("sequence_id", pa.int64()),
         ("offset", pa.int64()),
         ("token_ids", pa.binary()),
     ]
 )
-PIECES_DDL = "doc_id long, start long, length long, doc_tokens long, queue int, sequence_id long, offset long, token_ids binary"
+PIECES_DDL = "doc_id long, start long, length long, doc_tokens long, queue long, sequence_id long, offset long, token_ids binary"
 
 
 class WindowPacker:
     """Deficit round-robin over queues of documents, cut into windows."""
 
-    def __init__(self, shares: list[float], credit: list[float], first_sequence: int) -> None:
-        self.quanta = {q: WINDOW * share for q, share in enumerate(shares) if share > 0}
-        self.credit = {q: credit[q] for q in self.quanta}
+    def __init__(self, shares: dict[int, float], credit: dict[int, float], first_sequence: int) -> None:
+        self.quanta = {q: WINDOW * share for q, share in shares.items() if share > 0}
+        self.credit = {q: credit.get(q, 0.0) for q in self.quanta}
         self.waiting: dict[int, deque] = {q: deque() for q in self.quanta}
         self.sequence, self.offset = first_sequence, 0
         self.out: list[tuple] = []
@@ -124,13 +120,15 @@ def pack(docs: DataFrame, tokenizer: str, weights: DataFrame | None = None) -> D
     much as its texts, so all windows look like the whole corpus.
     """
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"), queue_of(docs["source"], QUEUES).alias("queue")
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"), source_key(docs["source"]).alias("queue")
     )
-    shares = queue_shares(docs.select("source", F.octet_length("text").alias("weight")) if weights is None else weights, QUEUES)
+    exact = weights_by_source(docs.select("source", F.octet_length("text").alias("weight")) if weights is None else weights)
+    total = sum(exact.values()) or 1
+    shares = {q: float(weight / total) for q, weight in sorted(exact.items())}
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer)
-        packer = WindowPacker(shares, [0.0] * QUEUES, TaskContext.get().partitionId() << 33)
+        packer = WindowPacker(shares, {}, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text, queue in zip(*batch.columns, strict=True):
                 ids = np.append(token_ids(encoding, text.as_py()), np.uint32(END_ID))
@@ -148,7 +146,7 @@ def pack(docs: DataFrame, tokenizer: str, weights: DataFrame | None = None) -> D
     totals = {r["queue"]: (r["sent"] or 0, r["left"] or 0) for r in sent.collect()}
     all_sent, left = (sum(t[i] for t in totals.values()) for i in (0, 1))
     tasks = max(1, -(-left // REMAINS_PER_TASK))
-    owed = [(share * all_sent - totals.get(q, (0, 0))[0]) / tasks for q, share in enumerate(shares)]
+    owed = {q: (share * all_sent - totals.get(q, (0, 0))[0]) / tasks for q, share in shares.items()}
 
     def pack_remains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = WindowPacker(shares, owed, TaskContext.get().partitionId() << 33 | 1 << 32)

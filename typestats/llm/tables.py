@@ -42,21 +42,6 @@ def keep_rows(docs: DataFrame, kept_ids: Callable[[DataFrame], DataFrame]) -> Da
     return numbered.join(kept_ids(numbered).select("doc_id"), "doc_id", "left_semi").select("source_row.*")
 
 
-def queue_of(source: Column, queues: int) -> Column:
-    """A queue number by hash, so that tables by queue have a bounded size however many sources there are."""
-    return F.pmod(F.xxhash64(source), F.lit(queues)).cast("int")
-
-
-def queue_shares(weights: DataFrame, queues: int) -> list[float]:
-    """Each queue's share of the whole, from rows of (source, weight)."""
-    rows = weights.groupBy(queue_of(F.col("source"), queues).alias("queue")).agg(F.sum("weight").alias("weight")).collect()
-    total = sum(r["weight"] or 0 for r in rows)
-    shares = [0.0] * queues
-    for r in rows:
-        shares[r["queue"]] = (r["weight"] or 0) / total if total else 0.0
-    return shares
-
-
 def source_key(source: Column) -> Column:
     """A 64-bit number for each source."""
     return F.xxhash64(source)
