@@ -17,6 +17,14 @@ from typestats.llm.packing import pack
 from typestats.llm.quality import drop_low_quality
 from typestats.llm.tables import documents, written
 
+# (source, weight) of the mixture to aim at; without rows every source weighs as much as its texts.
+SOURCE_WEIGHTS: list[tuple[str | None, float]] = []
+
+
+def target_weights(spark: SparkSession) -> DataFrame | None:
+    """The weights that both the order of documents and the packed sequences keep."""
+    return spark.createDataFrame(SOURCE_WEIGHTS, "source string, weight double") if SOURCE_WEIGHTS else None
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the table of quality rules."""
@@ -35,12 +43,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in an order in which every stretch holds all sources at their weights."""
-    return in_mixed_order(docs)
+    return in_mixed_order(docs, target_weights(spark))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), target_weights(spark))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from typestats.llm.language import score
 from typestats.llm.mixing import in_mixed_order, mix, schedule
 from typestats.llm.packing import END_ID, WINDOW, pack
@@ -104,6 +105,21 @@ def test_mixing_keeps_every_row(docs, no_docs, odd_rows):
     assert in_mixed_order(no_docs).count() == 0
 
 
+def test_one_table_of_weights_sets_the_order_and_the_sequences(spark, no_docs, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "SOURCE_WEIGHTS", [("a", 3.0), ("b", 1.0)])
+    rows = [(i, "word " * 6000, "en", "ab"[i % 2], 1) for i in range(80)]
+    docs = corpus_pipeline.source_mixing(spark, spark.createDataFrame(rows, no_docs.schema), "").coalesce(1)
+    order = [r["source"] for r in docs.collect()]
+    assert 28 <= order[:40].count("a") <= 32
+    pieces = corpus_pipeline.packing(spark, docs, "").collect()
+    first = sorted({r["sequence_id"] for r in pieces})[:40]
+    sent = Counter()
+    for r in pieces:
+        if r["sequence_id"] in first:
+            sent[r["doc_id"] % 2] += r["length"]
+    assert 0.7 < sent[0] / sent.total() < 0.8
+
+
 def test_language_model_counts_and_learns(spark, no_docs, odd_rows):
     order = ["red", "green", "blue", "yellow", "Black", "white"]
     texts = [(i, " ".join(order[(i + k) % 6] for k in range(1000 + i % 7)), None, "s", 1) for i in range(300)]
