@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 TABLES = ["result_archive", "export_lines", "export_files", "packed_results"]
 
 
+def data_root() -> str:
+    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def table_folders() -> list[str]:
+    """The sf0.01 tables and, where they exist, the small tables with odd rows."""
+    root = data_root().rstrip("/")
+    odd = [f for f in (os.path.join(os.path.dirname(root), "odd"), os.path.join(root, "odd")) if os.path.isdir(f)]
+    return [os.path.join(root, "sf0.01"), *odd[:1]]
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -7,13 +7,10 @@ import tempfile
 
 import pytest
 
+from compare import data_root
 from typestats.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, driver_memory="8g")

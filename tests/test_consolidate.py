@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff, spark_rows
-from conftest import data_root
+from compare import diff, spark_rows, table_folders
 from typestats.plans import jobs
 from typestats.plans.tables import Tables
 from typestats.schema import HISTORY_COLUMNS, KEY, TIME, USER
@@ -16,16 +15,7 @@ from typestats.sources.exports import read_exports_validated
 from typestats.sources.textfiles import read_numbered_lines
 
 
-def _folders():
-    out = [os.path.join(data_root(), "sf0.01")]
-    for odd in (os.path.join(os.path.dirname(data_root().rstrip("/")), "odd"), os.path.join(data_root(), "odd")):
-        if os.path.isdir(odd):
-            out.append(odd)
-            break
-    return out
-
-
-@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+@pytest.mark.parametrize("folder", table_folders(), ids=os.path.basename)
 def test_consolidate_exports(spark, folder, out_dir):
     got = jobs.consolidate_exports(spark, folder, out_dir=out_dir)
     rows = [r.asDict() for r in got.collect()]
