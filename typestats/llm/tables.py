@@ -62,3 +62,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, which removes each when nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.made: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """`df` as a Parquet table in the shared checkpoint folder, split in folders `by` a column."""
+        self.made[name] = path = scratch_path(self.spark, name)
+        df.write.option("compression", "zstd").parquet(path, partitionBy=by)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Delete a table that this object wrote."""
+        made = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.made.pop(name))
+        made.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
