@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
-from typestats.operators.ranking import index_within, newest_first, oldest_first, top_n_per_group
+from pyspark.sql import functions as F
+
+from typestats.operators.ranking import falling, index_within, newest_first, oldest_first, rising, running_before, top_n_per_group
 
 
 def _rows(seed: int = 7):
@@ -30,7 +32,7 @@ def _newest_key(r):
 def test_index_within_is_gap_free_and_ordered(spark, parts):
     rows = _rows()
     df = spark.createDataFrame(rows, "user_id bigint, _id string, timestamp bigint, wpm double").repartition(5)
-    got = {r["_id"]: r["index"] for r in index_within(df, ["user_id"], newest_first(), partitions=parts).collect()}
+    got = {r["_id"]: r["index"] for r in index_within(df, ["user_id"], newest_first(), falling("timestamp"), slices=parts).collect()}
     want = {}
     for u in {r[0] for r in rows}:
         mine = sorted([r for r in rows if r[0] == u], key=_newest_key)
@@ -41,7 +43,7 @@ def test_index_within_is_gap_free_and_ordered(spark, parts):
 def test_global_index(spark):
     rows = _rows(3)
     df = spark.createDataFrame(rows, "user_id bigint, _id string, timestamp bigint, wpm double")
-    got = {r["_id"]: r["index"] for r in index_within(df, [], oldest_first(), partitions=7).collect()}
+    got = {r["_id"]: r["index"] for r in index_within(df, [], oldest_first(), rising("timestamp"), slices=7).collect()}
     order = sorted(rows, key=lambda r: (r[2] is not None, r[2] or 0, r[1]))
     assert got == {r[1]: i for i, r in enumerate(order)}
 
@@ -77,12 +79,10 @@ def test_shapes_round_trip(spark):
 
 
 @pytest.mark.parametrize("parts", [1, 5])
-def test_running_max_before(spark, parts):
-    from typestats.operators.ranking import running_max_before
-
+def test_running_max_of_earlier_rows(spark, parts):
     rows = _rows(9)
     df = spark.createDataFrame(rows, "user_id bigint, _id string, timestamp bigint, wpm double").repartition(3)
-    got = {r["_id"]: r["prev"] for r in running_max_before(df, ["user_id"], oldest_first(), "wpm", "prev", partitions=parts).collect()}
+    got = {r["_id"]: r["prev"] for r in running_before(df, ["user_id"], oldest_first(), rising("timestamp"), F.col("wpm"), "prev", F.max, slices=parts).collect()}
     want = {}
     for u in {r[0] for r in rows}:
         best = None
@@ -91,3 +91,12 @@ def test_running_max_before(spark, parts):
             if r[3] is not None:
                 best = r[3] if best is None else max(best, r[3])
     assert got == want
+
+
+def test_full_rows_move_once(spark):
+    """Numbering shuffles the rows once; the other exchanges carry counts per slice."""
+    df = spark.createDataFrame(_rows(4), "user_id bigint, _id string, timestamp bigint, wpm double")
+    plan = index_within(df, ["user_id"], newest_first(), falling("timestamp"))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("_slice" in line for line in moved) == 2 and len(moved) == 3
+    assert plan.count("_id#") > 0 and "rangepartitioning" not in plan

@@ -70,6 +70,18 @@ def merge_history(
     return merge_by_key(merge_inputs([archive, export_rows], time_mode), KEY, columns)
 
 
+def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a run did to the archive, in one row: new_tests, changed_tests (in any column, nulls equal) and total_tests."""
+    others = F.struct(*[c for c in HISTORY_COLUMNS if c != KEY])
+    known = before.select(KEY, others.alias("_old"), F.lit(True).alias("_known"))
+    both = after.select(KEY, others.alias("_new")).join(known, KEY, "left")
+    return both.agg(
+        F.count_if(F.col("_known").isNull()).alias("new_tests"),
+        F.count_if(F.col("_known") & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("changed_tests"),
+        F.count(F.lit(1)).alias("total_tests"),
+    )
+
+
 def merge_conflicts(
     archive: DataFrame | None, export_rows: DataFrame | None, time_mode: str = "round"
 ) -> DataFrame:

@@ -9,25 +9,27 @@ Two ranking primitives carry every recency and leaderboard job:
   partition to one task, and the final task of a group sees at most
   ``n * slices`` rows.
 
-* ``index_within`` numbers every row of each group 0..N-1 without gaps.  It
-  range-partitions on (group, order) so a huge group spreads over many
-  partitions, freezes that assignment with a reliable checkpoint, numbers the
-  rows inside each (group, partition) piece, and adds the count of the group's
-  rows in earlier partitions.  Only the first group of each partition can have
-  earlier rows, so the carry table has at most one row per partition and is
-  broadcast with that bound.
+* ``running_before`` folds, for every row, all earlier rows of its group: their
+  number, their sum or their largest value.  The order is cut into slices, so a
+  huge group spreads over many tasks.  What lies in earlier slices is folded
+  per (group, slice) from narrow columns, and joins the slice as one row at its
+  head.  Full rows are shuffled once.  ``index_within`` numbers the rows of
+  each group 0..N-1 that way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typestats.schema import KEY, TIME
-from typestats.session import checkpoint_dir, shuffle_partitions
+from typestats.session import frozen, shuffle_partitions
+
+# The order of a group is cut into this many slices for each shuffle partition.
+SLICES_PER_PARTITION = 4
 
 
 def newest_first(time: str = TIME, key: str = KEY) -> list[Column]:
@@ -79,69 +81,63 @@ def top_n_per_group(
     )
 
 
-def _range_pieces(df: DataFrame, by: Sequence[str], order: Sequence[Column], partitions: int | None) -> DataFrame:
-    """Rows range-partitioned on (group, order), tagged with their partition, frozen by a reliable checkpoint.
+def rising(column: str) -> Column:
+    """A number that never falls along ``column`` ascending with nulls first."""
+    return F.coalesce(F.nanvl(F.col(column).cast("double"), F.lit(math.inf)), F.lit(-math.inf))
 
-    The range bounds are sampled at run time; the checkpoint fixes which rows
-    went to which partition before the pieces are counted and numbered.
-    """
-    p = partitions or shuffle_partitions(df.sparkSession)
-    sort = [*(F.col(b).asc_nulls_first() for b in by), *order]
-    checkpoint_dir(df.sparkSession)
-    return df.repartitionByRange(p, *sort).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
+def falling(column: str) -> Column:
+    """A number that never falls along ``column`` descending with nulls last."""
+    return -rising(column)
 
-def index_within(
+
+def _sliced(df: DataFrame, along: Column, slices: int) -> DataFrame:
+    """``df`` with ``_slice``: equal stretches between the least and the greatest finite value of ``along``."""
+    finite = F.when(F.abs(along) < math.inf, along)
+    low, high = df.agg(F.min(finite), F.max(finite)).first()
+    width = (high - low) / slices if low is not None and high > low else 1.0
+    place = F.floor((along - F.lit(low or 0.0)) / F.lit(width))
+    return df.withColumn("_slice", F.greatest(F.lit(0), F.least(F.lit(slices - 1), place)).cast("int"))
+
+
+def running_before(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
-    name: str = "index",
-    partitions: int | None = None,
+    along: Column,
+    value: Column,
+    name: str,
+    fold: Callable[[Column], Column] = F.sum,
+    slices: int | None = None,
 ) -> DataFrame:
-    """Number the rows of each group 0..N-1 in ``order``, gap-free under any partitioning.
+    """For every row, ``value`` folded over the earlier rows of its group in ``order`` (null if there are none).
 
-    Rows equal in every order key take consecutive numbers in an arbitrary
-    order.  Needs the session's checkpoint folder (``spark.checkpoint.dir``):
-    the range partitioning is sampled at run time, so it is frozen with a
-    reliable checkpoint before its pieces are counted and numbered.
+    ``along`` is a number that never falls along ``order``, see ``rising`` and
+    ``falling``; its range is cut into ``slices``.  ``fold`` is an aggregate of
+    which parts can be folded again, as F.sum and F.max.
     """
-    pieces = _range_pieces(df, by, order, partitions)
-    counts = pieces.groupBy("_part", *by).agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carries = counts.select("_part", *by, F.sum("_n").over(earlier).alias("_carry")).where(F.col("_carry") > 0)
-    carries = carries.select(F.col("_part").alias("_cpart"), *[F.col(b).alias(f"_c_{b}") for b in by], "_carry")
-    numbered = pieces.withColumn("_local", F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order)) - 1)
-    cond = [numbered["_part"] == carries["_cpart"]] + [numbered[b].eqNullSafe(carries[f"_c_{b}"]) for b in by]
-    joined = numbered.join(F.broadcast(carries), cond, "left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("bigint").alias(name),
-    )
+    rows = _sliced(frozen(df), along, slices or SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    rows = rows.withColumn("_value", value)
+    parts = rows.groupBy(*by, "_slice").agg(fold("_value").alias("_value"))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    heads = parts.select(*by, "_slice", fold("_value").over(earlier).alias("_value"), F.lit(True).alias("_head"))
+    both = rows.withColumn("_head", F.lit(False)).unionByName(heads, allowMissingColumns=True)
+    inside = Window.partitionBy(*by, "_slice").orderBy(F.desc("_head"), *order).rowsBetween(Window.unboundedPreceding, -1)
+    return both.withColumn(name, fold("_value").over(inside)).where(~F.col("_head")).select(*df.columns, name)
 
 
-def running_max_before(
+def index_within(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
-    value: str,
-    name: str,
-    partitions: int | None = None,
+    along: Column,
+    name: str = "index",
+    slices: int | None = None,
 ) -> DataFrame:
-    """For every row, the largest ``value`` among the earlier rows of its group in ``order`` (null if none).
+    """Number the rows of each group 0..N-1 in ``order``, gap-free under any partitioning.
 
-    Same plan as index_within: a running max inside each (group, partition)
-    piece, plus the max of the group's rows in earlier partitions, carried by a
-    table of at most one row per partition.
+    ``along`` is as in ``running_before``.  Rows equal in every order key take
+    consecutive numbers in an arbitrary order.
     """
-    pieces = _range_pieces(df, by, order, partitions)
-    maxima = pieces.groupBy("_part", *by).agg(F.max(value).alias("_m"))
-    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carries = maxima.select(
-        F.col("_part").alias("_cpart"), *[F.col(b).alias(f"_c_{b}") for b in by],
-        F.max("_m").over(earlier).alias("_carry"), F.count("*").over(earlier).alias("_seen"),
-    ).where(F.col("_seen") > 0)
-    inside = Window.partitionBy(*by, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = pieces.withColumn("_local", F.max(value).over(inside))
-    cond = [local["_part"] == carries["_cpart"]] + [local[b].eqNullSafe(carries[f"_c_{b}"]) for b in by]
-    joined = local.join(F.broadcast(carries), cond, "left")
-    return joined.select(*[F.col(c) for c in df.columns], F.greatest(F.col("_local"), F.col("_carry")).alias(name))
+    counted = running_before(df, by, order, along, F.lit(1).cast("bigint"), name, slices=slices)
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typestats.functions.timefn import epoch_ms_to_timestamp, timestamp_to_epoch_ms
-from typestats.operators.ranking import index_within, newest_first
+from typestats.operators.ranking import falling, index_within, newest_first
 from typestats.schema import STORAGE_COLUMNS, TIME, USER
 
 
@@ -20,15 +20,17 @@ def to_analysis_shape(
     df: DataFrame,
     by: Sequence[str] = (USER,),
     order: Sequence[Column] | None = None,
+    along: Column | None = None,
     index: str = "index",
 ) -> DataFrame:
     """Storage rows with a gap-free ``index`` per group (default: 0 at the newest) and time as a timestamp.
 
+    An ``order`` of your own needs ``along``, a number that never falls along it.
     Row order is not kept by Spark, so the index is defined by ``order``, not by
     the position a row happened to have.  The output order of rows is left to
     the consumer.
     """
-    indexed = index_within(df, list(by), list(order or newest_first()), name=index)
+    indexed = index_within(df, list(by), list(order or newest_first()), falling(TIME) if along is None else along, name=index)
     return indexed.withColumn(TIME, epoch_ms_to_timestamp(F.col(TIME)))
 
 

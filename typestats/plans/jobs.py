@@ -1,7 +1,9 @@
 """The result-log jobs, each a function of (spark, folder of tables).
 
 Jobs that write take an output folder; by default they write under a fresh
-folder in the session's shared checkpoint folder.  A job that writes returns
+folder in the session's shared checkpoint folder.  Reports take ``saved=``, the
+folder of archive versions that merges write (``<out_dir>/archive``), to report on
+what was saved last instead of merging again.  A job that writes returns
 what it wrote, read back, so the returned DataFrame does not recompute it.
 """
 
@@ -17,10 +19,10 @@ from typestats.functions.text import double_text, value_text
 from typestats.functions.timefn import epoch_ms_to_timestamp
 from typestats.operators import encoding, profile, report, summary
 from typestats.operators.merge import merge_conflicts, merge_history
-from typestats.operators.ranking import index_within, newest_first, oldest_first, running_max_before, top_n_per_group
+from typestats.operators.ranking import falling, index_within, newest_first, oldest_first, rising, running_before, top_n_per_group
 from typestats.plans.tables import Tables
 from typestats.schema import FIXED_INFERENCE_TYPES, HISTORY_COLUMNS, KEY, METRIC, RESTARTS, STORAGE_COLUMNS, STORAGE_TYPES, TIME, USER
-from typestats.session import scratch_path, tune
+from typestats.session import frozen, scratch_path, tune
 from typestats.sources import archive as store
 from typestats.sources import exports
 from typestats.sources.sinks import write_lines_per_user, write_parquet
@@ -76,7 +78,7 @@ def latest_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _indexed_in_file(rows: DataFrame) -> DataFrame:
     """index: 0-based place among the file's valid rows in line order (gap-free, skew-safe)."""
-    return index_within(rows, ["path"], [F.col("line_no").asc()], name="index")
+    return index_within(rows, ["path"], [F.col("line_no").asc()], rising("line_no"))
 
 
 def export_rows_indexed(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +147,7 @@ def _parsed_once(lines: DataFrame, files: DataFrame | None, out: str) -> DataFra
 
     The quarantine is written under ``out``, as a version of its own for each run.
     """
-    parsed = _frozen(exports.parse_export_lines(lines, files))
+    parsed = frozen(exports.parse_export_lines(lines, files))
     store.write_next_version(lines.sparkSession, exports.quarantined_lines(parsed), f"{out}/quarantine")
     return parsed
 
@@ -177,31 +179,12 @@ def merge_export_files(
     return save_merge(archive, read_numbered_lines(spark, path_glob), files, out_dir.rstrip("/"))
 
 
-def _frozen(df: DataFrame) -> DataFrame:
-    """Materialize a table that several branches of one plan read.
-
-    Branches that need different columns of the same merge would each prune
-    it differently and run it again.  Writing it once as Parquet under the
-    shared checkpoint folder cuts the lineage, survives a lost executor, and
-    lets each branch read back only the columns it needs.
-    """
-    spark = df.sparkSession
-    out = scratch_path(spark, "frozen")
-    df.write.parquet(out)
-    return spark.read.parquet(out)
-
-
 SUMMARY_COLUMNS = [USER, TIME, METRIC, RESTARTS]
 
 
-def _merge_of(t: Tables, columns: Sequence[str]) -> DataFrame:
-    """The merged history (archive and exports) with the id and the named columns."""
-    return merge_history(t.archive, t.export_rows(), columns=columns)
-
-
 def _merged_history(t: Tables, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
-    """The same, computed once for a report of several branches."""
-    return _frozen(_merge_of(t, columns))
+    """The merged history, computed once for a report of several branches."""
+    return frozen(t.history(columns))
 
 
 def merge_into_archive(spark: SparkSession, folder: str, out_dir: str | None = None, time_mode: str = "round") -> DataFrame:
@@ -237,7 +220,7 @@ def consolidate_exports(spark: SparkSession, folder: str, out_dir: str | None =
     t = Tables(spark, folder)
     out = _out(spark, out_dir, "consolidated")
     rows = exports.valid_export_rows(_parsed_once(t.export_lines, t.export_files, out)).select(*HISTORY_COLUMNS).distinct()
-    numbered = index_within(rows, [USER], newest_first(), name="index")
+    numbered = index_within(rows, [USER], newest_first(), falling(TIME))
     table = write_parquet(numbered.select(*HISTORY_COLUMNS, "index"), f"{out}/rows")
     numbered = spark.read.parquet(table)
     write_export_files(numbered, f"{out}/exports", order=["index"])
@@ -273,7 +256,7 @@ def write_export_files(rows: DataFrame, out: str, order: list[str]) -> str:
 def archive_as_export_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the merged archive as one export file per user, newest first, and read the files back."""
     out = _out(spark, out_dir, "as-export")
-    ordered = index_within(_merge_of(Tables(spark, folder), HISTORY_COLUMNS), [USER], newest_first(), name="_newest")
+    ordered = index_within(Tables(spark, folder).history(HISTORY_COLUMNS), [USER], newest_first(), falling(TIME), name="_newest")
     write_export_files(ordered, out, order=["_newest"])
     lines = read_numbered_lines(spark, f"{out}/{USER}=*/*.txt")
     files = lines.where(F.col("line_no") == 0).select(
@@ -293,18 +276,18 @@ def recent_window(spark: SparkSession, folder: str) -> DataFrame:
 def recency_index(spark: SparkSession, folder: str) -> DataFrame:
     """The whole archive history, every test numbered per user from 0 at the newest."""
     hist = Tables(spark, folder).archive_history()
-    return _analysis(index_within(hist, [USER], newest_first(), name="index"))
+    return _analysis(index_within(hist, [USER], newest_first(), falling(TIME)))
 
 
 def global_time_index(spark: SparkSession, folder: str) -> DataFrame:
     """One gap-free position per test over all users, oldest first."""
     hist = Tables(spark, folder).archive_history([USER, TIME])
-    return index_within(hist, [], oldest_first(), name="index").select(KEY, USER, TIME, "index")
+    return index_within(hist, [], oldest_first(), rising(TIME)).select(KEY, USER, TIME, "index")
 
 
 def _indexed_history(spark: SparkSession, folder: str, columns: Sequence[str] = (USER, TIME, METRIC)) -> DataFrame:
     hist = Tables(spark, folder).archive_history(columns)
-    return index_within(hist, [USER], newest_first(), name="index")
+    return index_within(hist, [USER], newest_first(), falling(TIME))
 
 
 def top_k_fastest(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -328,7 +311,7 @@ def earliest_k(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     The oldest rows come from a skew-safe top-n; their recency index is the
     user's row count minus their place from the oldest, so no full index is needed.
     """
-    hist = _frozen(Tables(spark, folder).archive_history([USER, TIME, METRIC]))
+    hist = frozen(Tables(spark, folder).archive_history([USER, TIME, METRIC]))
     sizes = hist.groupBy(USER).agg(F.count("*").alias("_n"))
     old = top_n_per_group(hist, [USER], oldest_first(), k, "pos")
     return old.join(sizes, USER).select(
@@ -339,7 +322,7 @@ def earliest_k(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
 def history_before_window(spark: SparkSession, folder: str, n: int = summary.RECENT) -> DataFrame:
     """Each user's tests older than the newest n, ranked fastest first (null speeds last, older first)."""
     older = _indexed_history(spark, folder).where(F.col("index") >= n).select(USER, KEY, METRIC, TIME, "index")
-    ranked = index_within(older, [USER], [F.col(METRIC).desc_nulls_last(), F.col("index").desc()], name="rank")
+    ranked = index_within(older, [USER], [F.col(METRIC).desc_nulls_last(), F.col("index").desc()], falling(METRIC), name="rank")
     return ranked.select(USER, "rank", KEY, METRIC, TIME, "index")
 
 
@@ -354,7 +337,7 @@ def user_lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wpm_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.speed_histogram(_frozen(Tables(spark, folder).archive_history([USER, METRIC])))
+    return summary.speed_histogram(frozen(Tables(spark, folder).archive_history([USER, METRIC])))
 
 
 # ---------------------------------------------------------------- packed tables
@@ -397,42 +380,42 @@ def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries and reports
 
-def recent_summary(spark: SparkSession, folder: str) -> DataFrame:
+def recent_summary(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Per user: total merged tests and mean, best and worst speed over the newest 1000."""
-    return summary.summarize(_merged_history(Tables(spark, folder)), [USER])
+    return summary.summarize(_merged_history(Tables(spark, folder, saved)), [USER])
 
 
-def global_recent_summary(spark: SparkSession, folder: str) -> DataFrame:
+def global_recent_summary(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """One summary over all merged tests together: the newest 1000 regardless of user."""
-    return summary.summarize(_merged_history(Tables(spark, folder)), [])
+    return summary.summarize(_merged_history(Tables(spark, folder, saved)), [])
 
 
 MODE_KEYS = [USER, "mode", "mode2"]
 
 
-def per_mode_summary(spark: SparkSession, folder: str) -> DataFrame:
+def per_mode_summary(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Per user and test mode (mode, mode2): the recent summary over that mode's newest 1000 merged tests.
 
     Speeds of a 15-second test and of a long quote are not comparable, so the
     figures are also given per mode; total_rows counts the user's tests in that
     mode and the indexes count within it.
     """
-    figures = summary.summarize(_merged_history(Tables(spark, folder), [*SUMMARY_COLUMNS, "mode", "mode2"]), MODE_KEYS, with_restarts=True)
+    figures = summary.summarize(_merged_history(Tables(spark, folder, saved), [*SUMMARY_COLUMNS, "mode", "mode2"]), MODE_KEYS, with_restarts=True)
     return figures.select(*MODE_KEYS, "total_rows", "mean_wpm", "best_wpm", "best_index", "worst_wpm", "worst_index",
                           "restart_rate")
 
 
-def restart_trend(spark: SparkSession, folder: str) -> DataFrame:
+def restart_trend(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Per user and UTC calendar month of the merged history: tests, restarts per test and mean speed.
 
     Shows whether a user restarts less often as their speed rises.
     """
-    return summary.monthly_trend(_merge_of(Tables(spark, folder), SUMMARY_COLUMNS), [USER])
+    return summary.monthly_trend(Tables(spark, folder, saved).history(SUMMARY_COLUMNS), [USER])
 
 
-def stats_report(spark: SparkSession, folder: str) -> DataFrame:
+def stats_report(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Per user: latest export file, restart rate of the recent window and the summary figures."""
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, saved)
     figures = summary.summarize(_merged_history(t), [USER], with_restarts=True)
     latest = exports.latest_export(t.export_files).select(USER, F.col("path").alias("latest_path"))
     return figures.join(latest, USER, "left").select(
@@ -440,18 +423,18 @@ def stats_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return report.leaderboard(_merged_history(Tables(spark, folder)), [USER])
+def leaderboard(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    return report.leaderboard(_merged_history(Tables(spark, folder, saved)), [USER])
 
 
-def global_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return report.global_leaderboard(_merged_history(Tables(spark, folder)))
+def global_leaderboard(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    return report.global_leaderboard(_merged_history(Tables(spark, folder, saved)))
 
 
-def padded_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def padded_leaderboard(spark: SparkSession, folder: str, out_dir: str | None = None, saved: str | None = None) -> DataFrame:
     """The leaderboard as padded text, written per user as tab-separated text with a header line."""
     out = _out(spark, out_dir, "leaderboard")
-    padded = report.padded_leaderboard(report.leaderboard(_merged_history(Tables(spark, folder)), [USER]))
+    padded = report.padded_leaderboard(report.leaderboard(_merged_history(Tables(spark, folder, saved)), [USER]))
     written = write_parquet(padded, f"{out}/table")
     padded = spark.read.parquet(written)
     body = report.board_lines(padded).select(USER, (F.col("pos") + 1).alias("_line"), "text")
@@ -477,10 +460,10 @@ def append_run(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     return lines
 
 
-def stats_report_text(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def stats_report_text(spark: SparkSession, folder: str, out_dir: str | None = None, saved: str | None = None) -> DataFrame:
     """The full printed report per user, written as one text file per user."""
     out = _out(spark, out_dir, "report")
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, saved)
     merged = _merged_history(t)
     figures = summary.summarize(merged, [USER], with_restarts=True)
     latest = exports.latest_export(t.export_files).select(USER, F.col("path").alias("latest_path"))
@@ -501,7 +484,7 @@ def personal_best_timeline(spark: SparkSession, folder: str) -> DataFrame:
     as a personal best ('true'), to audit the flag against the speeds.
     Earlier means oldest first: time ascending (null time oldest), then id.
     """
-    hist = _merge_of(Tables(spark, folder), [USER, TIME, METRIC, "isPb"])
-    prior = running_max_before(hist, [USER], oldest_first(), METRIC, "previous_best")
+    hist = Tables(spark, folder).history([USER, TIME, METRIC, "isPb"])
+    prior = running_before(hist, [USER], oldest_first(), rising(TIME), F.col(METRIC), "previous_best", F.max)
     raised = prior.where(F.col(METRIC).isNotNull() & (F.col("previous_best").isNull() | (F.col(METRIC) > F.col("previous_best"))))
     return raised.select(USER, KEY, TIME, METRIC, "previous_best", F.coalesce(F.col("isPb") == "true", F.lit(False)).alias("flagged"))

@@ -548,7 +548,42 @@ SELECT user_id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("timesta
        count(*) AS tests, sum(coalesce("restartCount", 0)) / count(*) AS restarts_per_test, {_MEAN} AS mean_wpm
 FROM merged GROUP BY ALL"""
 
+_KINDS = "mode, mode2, language"
+
+USER_STANDINGS = _with(_parsed(), _merged()) + f""",
+bests AS (SELECT {_KINDS}, user_id, max(wpm) AS best_wpm FROM merged WHERE wpm IS NOT NULL GROUP BY {_KINDS}, user_id)
+SELECT {_KINDS}, user_id, best_wpm, rank() OVER (PARTITION BY {_KINDS} ORDER BY best_wpm DESC) AS rank,
+  count(*) OVER (PARTITION BY {_KINDS}) AS users,
+  (count(*) OVER (PARTITION BY {_KINDS} ORDER BY best_wpm RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    - count(*) OVER (PARTITION BY {_KINDS}, best_wpm)) / nullif(count(*) OVER (PARTITION BY {_KINDS}) - 1, 0) AS faster_than
+FROM bests"""
+
+SUSPECT_RESULTS = _with(_parsed(), _merged()) + """,
+rated AS (SELECT *, median(wpm) OVER (PARTITION BY user_id) AS m, count(*) OVER (PARTITION BY user_id) AS n FROM merged WHERE wpm IS NOT NULL),
+apart AS (SELECT *, median(abs(wpm - m)) OVER (PARTITION BY user_id) AS s FROM rated)
+SELECT "_id", user_id, "timestamp", wpm, m AS median_wpm, (wpm - m) / s AS score
+FROM apart WHERE n >= 30 AND s > 0 AND abs(wpm - m) > 6 * s"""
+
+PRACTICE_SESSIONS = _with(_parsed(), _merged()) + f""",
+timed AS (SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") AS pause FROM merged WHERE "timestamp" IS NOT NULL),
+counted AS (SELECT *, sum(CASE WHEN pause <= 1800000 THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS place FROM timed)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY place DESC) - 1 AS session, min("timestamp") AS start_time, max("timestamp") AS end_time,
+  count(*) AS tests, {_MEAN} AS mean_wpm, max(wpm) AS best_wpm, coalesce(sum("restartCount"), 0) / count(*) AS restart_rate
+FROM counted GROUP BY user_id, place"""
+
+HISTORY_GAPS = _with(_parsed()) + """,
+spans AS (
+  SELECT user_id, min(t) AS s, max(t) AS e FROM (
+    SELECT user_id, '' AS path, floor(("timestamp" + 500) / 1000.0)::BIGINT * 1000 AS t FROM result_archive
+    UNION ALL SELECT user_id, path, floor(("timestamp" + 500) / 1000.0)::BIGINT * 1000 FROM valid) WHERE t IS NOT NULL GROUP BY user_id, path),
+ended AS (SELECT *, max(e) OVER (PARTITION BY user_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start FROM spans)
+SELECT user_id, gap_start, s AS gap_end FROM ended WHERE s > gap_start"""
+
 ORACLES: dict[str, str] = {
+    "user_standings": USER_STANDINGS,
+    "suspect_results": SUSPECT_RESULTS,
+    "practice_sessions": PRACTICE_SESSIONS,
+    "history_gaps": HISTORY_GAPS,
     "read_exports_validated": READ_EXPORTS_VALIDATED,
     "export_line_validation": EXPORT_LINE_VALIDATION,
     "export_manifest": EXPORT_MANIFEST,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # A join side is broadcast only when its measured size at run time is below this.
@@ -56,6 +56,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/typestats-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """Materialize a table that several branches of one plan read.
+
+    Branches that need different columns of the same merge would each prune
+    it differently and run it again.  Writing it once as Parquet under the
+    shared checkpoint folder cuts the lineage, survives a lost executor, and
+    lets each branch read back only the columns it needs.
+    """
+    out = scratch_path(df.sparkSession, "frozen")
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
