@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from typestats.operators.merge import compare_versions, to_history_columns
+from pyspark.sql import functions as F
+
+from typestats.operators.merge import compare_versions, to_history_columns, trial_merges
 from typestats.operators.outliers import suspect_results
 from typestats.operators.standings import user_standings
 from typestats.operators.timeline import practice_sessions, uncovered_time
+from typestats.schema import HISTORY_COLUMNS, STORAGE_TYPES, USER
 
 MINUTE = 60_000
 
@@ -59,3 +62,17 @@ def test_compare_versions(spark):
     after = to_history_columns(spark.createDataFrame([("a", 1.0, None), ("b", 2.5, None), ("c", None, "y"), ("d", None, None)], schema))
     assert tuple(compare_versions(before, after).first()) == (1, 2, 4)
     assert tuple(compare_versions(after, after).first()) == (0, 0, 4)
+
+
+def test_trial_merges(spark):
+    schema = "path string, _id string, wpm double, tags string, timestamp long, quoteLength long"
+    archive = to_history_columns(spark.createDataFrame([("", "a", 5.0, "x", 1000, None), ("", "b", 5.0, None, 1000, 7)], schema))
+    rows = [
+        ("same", "a", 5.0, "x", 1499, -1), ("same", "a", 4.0, None, None, None),  # smaller values and nulls change nothing
+        ("faster", "a", 5.5, "x", 1000, None), ("faster", "b", 1.0, None, 1000, 7),
+        ("tagged", "b", None, "y", None, None),
+        ("new", "c", None, None, None, None), ("new", "c", 1.0, None, None, None), ("new", None, 1.0, None, None, None),
+    ]
+    missing = [F.lit(None).cast("bigint" if c == USER else STORAGE_TYPES[c]).alias(c) for c in HISTORY_COLUMNS if c not in schema]
+    found = trial_merges(archive, spark.createDataFrame(rows, schema).select("*", *missing))
+    assert {tuple(r) for r in found.collect()} == {("same", 1, 0, 0), ("faster", 2, 0, 1), ("tagged", 1, 0, 1), ("new", 2, 2, 0)}

@@ -15,6 +15,8 @@ redundant.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +84,25 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def trial_merges(archive: DataFrame, export_rows: DataFrame) -> DataFrame:
+    """What merging each export file alone would do to the merged ``archive``: path, tests, missing_tests, changed_tests.
+
+    Each file's rows are merged by id; a column would change where the file's
+    value is greater than the archive's or the archive has none.  All files are
+    tried in one pass.
+    """
+    others = [c for c in HISTORY_COLUMNS if c != KEY]
+    tried = normalize_for_merge(export_rows).groupBy("path", KEY).agg(*[F.max(c).alias(c) for c in others])
+    known = archive.select(KEY, F.struct(*others).alias("_old"))
+    kept = [F.greatest(F.col(c), F.col(f"_old.{c}")).eqNullSafe(F.col(f"_old.{c}")) for c in others]
+    changes = ~reduce(and_, kept)
+    return tried.join(known, KEY, "left").groupBy("path").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count_if(F.col("_old").isNull()).alias("missing_tests"),
+        F.count_if(F.col("_old").isNotNull() & changes).alias("changed_tests"),
+    )
+
+
 def merge_conflicts(
     archive: DataFrame | None, export_rows: DataFrame | None, time_mode: str = "round"
 ) -> DataFrame:

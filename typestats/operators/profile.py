@@ -1,7 +1,7 @@
 """Column profiles: distinct counts, constant columns and cardinality estimates.
 
-Every profile is one aggregate pass that yields a single wide row, unpivoted
-into one row per column; only column names ever reach the driver.
+Profiles return one row per column of a table; only column names ever reach
+the driver.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ def _unpivot(row_df: DataFrame, names: list[str], value: str, kind: str) -> Data
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Distinct values per column, null counting as one more value when present.
 
-    count_distinct over a one-field struct counts a null field as a value.
-    Spark rewrites many distinct aggregates into one Expand; the row count it
-    multiplies by is the number of columns, which stays bounded.
+    Every row becomes one narrow row per column, (column, value as text), and
+    repeats are dropped before anything is shuffled.
     """
-    names = df.columns
-    aggs = [F.count_distinct(F.struct(_canonical(df, n).alias("v"))).alias(n) for n in names]
-    return _unpivot(df.agg(*aggs), names, "distinct_values", "bigint")
+    values = F.array(*[F.struct(F.lit(n).alias("column"), _canonical(df, n).cast("string").alias("value")) for n in df.columns])
+    counts = df.select(F.inline(values)).distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame([(n,) for n in df.columns], "column string")
+    return names.join(counts, "column", "left").select("column", F.coalesce("n", F.lit(0)).alias("distinct_values"))
 
 
 def constant_column_profile(df: DataFrame) -> DataFrame:

@@ -121,18 +121,18 @@ def monthly_trend(history: DataFrame, by: Sequence[str] = (USER,)) -> DataFrame:
 def speed_histogram(history: DataFrame, by: Sequence[str] = (USER,), bins: int = 40, metric: str = METRIC) -> DataFrame:
     """Per group, test counts in ``bins`` equal-width speed bins between its slowest and fastest test.
 
-    The bounds are a grouped min/max joined back on the group (one row per
-    group); counting is a partial aggregate on (group, bin).  Empty bins are
-    filled from a bins-wide sequence exploded per group, never from the data.
+    Tests are counted per group and distinct speed first, so a long history
+    joins its bounds as a few thousand rows.  Empty bins are filled from a
+    bins-wide sequence exploded per group, never from the data.
     """
     by = list(by)
     m = F.col(metric)
-    rows = history.where(m.isNotNull()).select(*by, m.alias("_x"))
+    rows = history.where(m.isNotNull()).groupBy(*by, m.alias("_x")).agg(F.count("*").alias("_n"))
     bounds = rows.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     raw_bin = F.floor((F.col("_x") - F.col("_lo")) / width) + 1
     bin_of = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.lit(bins), raw_bin)).cast("int")
-    counted = rows.join(bounds, by).select(*by, bin_of.alias("bin")).groupBy(*by, "bin").agg(F.count("*").alias("tests"))
+    counted = rows.join(bounds, by).select(*by, bin_of.alias("bin"), "_n").groupBy(*by, "bin").agg(F.sum("_n").alias("tests"))
     grid = bounds.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     lower = F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * width)
     upper = F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(F.col("_lo") + F.col("bin") * width)

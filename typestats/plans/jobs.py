@@ -169,14 +169,20 @@ def save_merge(
 
 
 def merge_export_files(
-    spark: SparkSession, path_glob: str, out_dir: str, files: DataFrame | None = None, archive: DataFrame | None = None
+    spark: SparkSession,
+    path_glob: str,
+    out_dir: str,
+    files: DataFrame | None = None,
+    archive: DataFrame | None = None,
+    name_glob: str | None = None,
 ) -> DataFrame:
     """Merge export files on disk into the archive under ``out_dir``.
 
     ``files`` names each path's user_id.  ``archive`` is where the first run starts, by default with nothing.
+    ``name_glob``, such as ``results*.csv``, picks files by name in all folders below ``path_glob``.
     """
     tune(spark)
-    return save_merge(archive, read_numbered_lines(spark, path_glob), files, out_dir.rstrip("/"))
+    return save_merge(archive, read_numbered_lines(spark, path_glob, name_glob), files, out_dir.rstrip("/"))
 
 
 SUMMARY_COLUMNS = [USER, TIME, METRIC, RESTARTS]

@@ -548,6 +548,30 @@ SELECT user_id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor("timesta
        count(*) AS tests, sum(coalesce("restartCount", 0)) / count(*) AS restarts_per_test, {_MEAN} AS mean_wpm
 FROM merged GROUP BY ALL"""
 
+_TRIED = [c for c in STORAGE_COLUMNS + ["user_id"] if c != "_id"]
+_TRIED_VALUES = {"quoteLength": 'nullif("quoteLength", -1)', "timestamp": '(("timestamp" + 500) // 1000) * 1000'}
+
+DELETABLE_EXPORTS = _with(_parsed(), _merged(sources="archive")) + """,
+tried AS (SELECT path, "_id", """ + ", ".join(f'max({_TRIED_VALUES.get(c, chr(34) + c + chr(34))}) AS "{c}"' for c in _TRIED) + """ FROM valid GROUP BY path, "_id"),
+judged AS (SELECT t.path, m."_id" IS NULL AS missing, """ + " OR ".join(f'greatest(t."{c}", m."{c}") IS DISTINCT FROM m."{c}"' for c in _TRIED) + """ AS changed
+  FROM tried t LEFT JOIN merged m ON m."_id" = t."_id"),
+counted AS (SELECT path, count(*) AS tests, count(*) FILTER (missing) AS missing_tests, count(*) FILTER (NOT missing AND changed) AS changed_tests FROM judged GROUP BY path),
+unread AS (SELECT path, count(*) AS invalid_lines FROM checked WHERE reason IS NOT NULL GROUP BY path)
+SELECT f.path, f.user_id, coalesce(tests, 0) AS tests, coalesce(missing_tests, 0) AS missing_tests, coalesce(changed_tests, 0) AS changed_tests,
+  coalesce(invalid_lines, 0) AS invalid_lines, coalesce(missing_tests, 0) + coalesce(changed_tests, 0) + coalesce(invalid_lines, 0) = 0 AS deletable
+FROM export_files f LEFT JOIN counted c ON c.path = f.path LEFT JOIN unread u ON u.path = f.path"""
+
+REBUILD_ARCHIVE = _with(_parsed(), f"""
+packed_rows AS (SELECT * FROM ({PACKED_TO_STORAGE}) WHERE "_id" IS NOT NULL)""", _merged().replace("FROM result_archive", "FROM packed_rows")) + f"\nSELECT {_HIST} FROM merged"
+
+ARCHIVE_AUDIT = """
+WITH rules AS (SELECT "_id", count(*) OVER ids > 1 AS repeated_id, min(user_id) OVER ids <> max(user_id) OVER ids AS two_owners,
+    NOT regexp_full_match("_id", '[0-9a-fA-F]{24}') AS bad_id, "timestamp" % 1000 <> 0 AS raw_time, "quoteLength" = -1 AS sentinel,
+    NOT regexp_full_match("charStats", '[0-9]+,[0-9]+,[0-9]+,[0-9]+') AS bad_counters
+  FROM result_archive WINDOW ids AS (PARTITION BY "_id"))
+SELECT "_id", problem, count(*) AS bad_rows
+FROM (UNPIVOT rules ON repeated_id, two_owners, bad_id, raw_time, sentinel, bad_counters INTO NAME problem VALUE broken) WHERE broken GROUP BY ALL"""
+
 _KINDS = "mode, mode2, language"
 
 USER_STANDINGS = _with(_parsed(), _merged()) + f""",
@@ -580,6 +604,9 @@ ended AS (SELECT *, max(e) OVER (PARTITION BY user_id ORDER BY s, e ROWS BETWEEN
 SELECT user_id, gap_start, s AS gap_end FROM ended WHERE s > gap_start"""
 
 ORACLES: dict[str, str] = {
+    "rebuild_archive": REBUILD_ARCHIVE,
+    "archive_audit": ARCHIVE_AUDIT,
+    "deletable_exports": DELETABLE_EXPORTS,
     "user_standings": USER_STANDINGS,
     "suspect_results": SUSPECT_RESULTS,
     "practice_sessions": PRACTICE_SESSIONS,
