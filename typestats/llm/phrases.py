@@ -10,8 +10,8 @@ frequent are never counted.
 Tasks learn what to count from a table of fixed size: one byte for each slot of phrase
 hashes, with the scan at which a phrase of that slot reached the threshold.  Phrases
 that share a slot are counted without need; nothing is missed, and the results do not
-depend on the size of the table.  A last scan spells the frequent phrases out and
-confirms their counts on the text.
+depend on the size of the table.  Phrases are counted by 64-bit hashes.  Each count
+carries the id of one text with the phrase, from which it is spelled out in the end.
 
 Defined results: a null text counts as empty, a null language as `und`.  Repeated rows
 count each time.  Long texts are read in overlapping portions of a megabyte.  An empty
@@ -103,36 +103,46 @@ def slots_of(keys: np.ndarray) -> np.ndarray:
 
 
 def _scan(shard: DataFrame, since: Broadcast, step: int, shards: int) -> DataFrame:
-    """Counts of the phrases in their cycle: (key, tag, n); the tag holds the number of words and the scan they began with."""
+    """Counts of the phrases in their cycle: (key, tag, n, source).
 
-    def combined(keys: list[np.ndarray], tags: list[np.ndarray]) -> pa.RecordBatch:
-        found, places, counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array(np.concatenate(tags)[places]), pa.array(counts)], ["key", "tag", "n"]
-        )
+    The tag holds the number of words and the scan they began with; the source is
+    a text that has the phrase.  Under tag 0 stand the words of a whole language.
+    """
+
+    def counts(keys: np.ndarray, tags: np.ndarray, sources: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "tag": tags.astype(np.int32), "n": n.astype(np.int64), "source": sources})
+
+    def combined(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, tags, sources = map(np.concatenate, zip(*found, strict=True))
+        keys, places, n = np.unique(keys, return_index=True, return_counts=True)
+        return counts(keys, tags[places], sources[places], n)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = since.value
-        keys, tags, held = [], [], 0
+        found, held = [], 0
         for batch in batches:
-            languages = language_codes(batch.column("lang"))
+            languages, ids = language_codes(batch.column("lang")), batch.column("text_id").to_numpy()
+            words = np.zeros(len(ids), np.int64)
             for part in portions(batch.column("text")):
+                words += np.bincount(part.rows[part.seen :], minlength=len(ids))
                 starts = np.zeros(len(part.starts) + 1, np.uint8)
                 for size, phrases, whole in phrase_keys(part, languages):
                     starts = np.maximum(starts[:-1], starts[1:]) if size > 1 else starts[1:]
-                    live = whole & (starts <= step) & (step < starts.astype(np.int16) + shards)
-                    keys.append(phrases[live])
-                    tags.append(starts[live].astype(np.int32) * 8 + size)
-                    held += len(keys[-1])
+                    live = np.flatnonzero(whole & (starts <= step) & (step < starts.astype(np.int16) + shards))
+                    found.append((phrases[live], starts[live].astype(np.int32) * 8 + size, ids[part.rows[live]]))
+                    held += len(live)
                     if size < MOST_WORDS:
                         starts = table[slots_of(phrases)]
+            if step < shards and len(ids):
+                codes, places, inverse = np.unique(languages, return_index=True, return_inverse=True)
+                yield counts(codes, np.zeros(len(codes)), ids[places], np.bincount(inverse, words))
             if held > BUFFERED:
-                yield combined(keys, tags)
-                keys, tags, held = [], [], 0
+                yield combined(found)
+                found, held = [], 0
         if held:
-            yield combined(keys, tags)
+            yield combined(found)
 
-    return shard.mapInArrow(count, "key long, tag int, n long")
+    return shard.select("text_id", "lang", "text").mapInArrow(count, "key long, tag int, n long, source long")
 
 
 def _marked(phrases: DataFrame) -> np.ndarray:
@@ -145,68 +155,53 @@ def _marked(phrases: DataFrame) -> np.ndarray:
     return np.unpackbits(found, bitorder="little").view(bool)
 
 
-def _find_frequent(texts: DataFrame, scratch: Scratch, least: int, shards: int) -> np.ndarray:
-    """The slots of all phrases that occur `least` times or more."""
+def _find_frequent(texts: DataFrame, scratch: Scratch, least: int, shards: int) -> DataFrame:
+    """(key, tag, n, source) of all phrases that occur `least` times or more, and of every language."""
     context = texts.sparkSession.sparkContext
     since = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     counted, step, latest = None, 0, 0
     while step < latest + shards:  # what became countable last still has its cycle to complete
         table = context.broadcast(since)
         new = _scan(texts.where(F.col("shard") == step % shards), table, step, shards)
-        sums = (new if counted is None else new.unionByName(counted)).groupBy("key", "tag").agg(F.sum("n").alias("n"))
+        both = new if counted is None else new.unionByName(counted)
+        sums = both.groupBy("key", "tag").agg(F.sum("n").alias("n"), F.min("source").alias("source"))
         open_cycle = F.shiftright("tag", 3) + shards > step + 1
-        counted = scratch.write(sums.where((F.col("n") >= least) | open_cycle), f"phrase-counts-{step}")
+        counted = scratch.write(sums.where((F.col("n") >= least) | (F.col("tag") == 0) | open_cycle), f"phrase-counts-{step}")
         if step:
             scratch.remove(f"phrase-counts-{step - 1}")
         table.destroy()
-        frequent = counted.where(F.col("n") >= least)
-        fresh = _marked(frequent.where(F.col("tag") % 8 < MOST_WORDS)) & (since == NEVER)
+        growing = counted.where((F.col("n") >= least) & (F.col("tag") > 0) & (F.col("tag") % 8 < MOST_WORDS))
+        fresh = _marked(growing) & (since == NEVER)
         step += 1
         if fresh.any():
             since[fresh] = latest = step
-    found = _marked(frequent)
-    scratch.remove(f"phrase-counts-{step - 1}")
-    return found
+    return counted
 
 
-def _spelled(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, phrase, n) of the phrases in marked slots, in parts to sum up; an empty phrase counts all words."""
-    table = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def flushed(names: dict[int, tuple[str, str]], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, places = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-        sums = np.zeros(len(keys), np.int64)
-        np.add.at(sums, places, np.concatenate([n for _, n in found]))
-        languages, phrases = zip(*map(names.__getitem__, keys.tolist()), strict=True)
-        return pa.RecordBatch.from_pydict({"lang": pa.array(languages), "phrase": pa.array(phrases), "n": sums})
+def _spelled(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(key, lang, phrase): each phrase read from its source text, and an empty phrase for each language."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[int, tuple[str, str]] = {}
-        found = []
         for batch in batches:
             codes, languages = language_codes(batch.column("lang")), batch.column("lang")
+            wanted = batch.column("keys").flatten().to_numpy().view(np.uint64)
+            names = {int(code): (row, "") for row, code in enumerate(codes)}
             for part in portions(batch.column("text")):
-                known = np.ones(len(part.starts) + 1, bool)
-                rows, words = np.unique(codes[part.rows[part.seen :]], return_counts=True)
-                firsts = {int(codes[row]): row for row in np.unique(part.rows).tolist()}
-                names |= {code: (languages[firsts[code]].as_py(), "") for code in rows.tolist() if code not in names}
-                found.append((rows, words))
                 for size, phrases, whole in phrase_keys(part, codes):
-                    known = known[:-1] & known[1:] & table.value[slots_of(phrases)]
-                    at = np.flatnonzero(known & whole)
-                    keys, places, counts = np.unique(phrases[at], return_index=True, return_counts=True)
-                    found.append((keys, counts))
-                    for key, i in zip(keys.tolist(), at[places].tolist(), strict=True):
+                    at = np.flatnonzero(whole)
+                    keys, places = np.unique(phrases[at], return_index=True)
+                    asked = np.isin(keys, wanted)
+                    for key, i in zip(keys[asked].tolist(), at[places[asked]].tolist(), strict=True):
                         if key not in names:
                             text = b" ".join(part.data[part.starts[j] : part.ends[j]].tobytes() for j in range(i, i + size))
-                            names[key] = (languages[int(part.rows[i])].as_py(), text.decode())
-            if len(names) > BUFFERED // 8 or sum(len(k) for k, _ in found) > BUFFERED:
-                yield flushed(names, found)
-                names, found = {}, []
-        if names:
-            yield flushed(names, found)
+                            names[key] = (int(part.rows[i]), text.decode())
+            rows, phrases = zip(*map(names.__getitem__, wanted.tolist()), strict=True) if len(wanted) else ((), ())
+            yield pa.RecordBatch.from_pydict(
+                {"key": wanted.view(np.int64), "lang": languages.take(pa.array(rows, pa.int64())), "phrase": pa.array(phrases, pa.string())}
+            )
 
-    return texts.select("lang", "text").mapInArrow(spell, "lang string, phrase string, n long")
+    asked = frequent.groupBy(F.col("source").alias("text_id")).agg(F.collect_list("key").alias("keys"))
+    return texts.join(asked, "text_id").select("lang", "text", "keys").mapInArrow(spell, "key long, lang string, phrase string")
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, shards: int = 4) -> DataFrame:
@@ -217,12 +212,13 @@ def phrase_counts(docs: DataFrame, least: int = 30, shards: int = 4) -> DataFram
     texts = docs.select(
         F.coalesce("lang", F.lit("und")).alias("lang"),
         F.coalesce("text", F.lit("")).alias("text"),
-        (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
-    )
+        F.monotonically_increasing_id().alias("text_id"),
+    ).withColumn("shard", (F.col("text_id") % shards).cast("int"))
     scratch = Scratch(docs.sparkSession)
     texts = scratch.write(texts, "phrase-shards", by="shard")
-    parts = _spelled(texts, _find_frequent(texts, scratch, least, shards))
-    counts = scratch.write(parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
+    frequent = _find_frequent(texts, scratch, least, shards)
+    named = frequent.select("key", "n").join(_spelled(texts, frequent), "key").select("lang", "phrase", "n")
+    counts = scratch.write(named, "phrases")
     scratch.remove("phrase-shards")
     return counts
 
