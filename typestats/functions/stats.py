@@ -9,14 +9,26 @@ DECIMAL = "decimal(38,12)"
 DECIMAL_LIMIT = 1e15  # a sum of 10^11 smaller values fits DECIMAL
 
 
+def split_exactly(c: Column) -> tuple[Column, Column]:
+    """A decimal part, whose sums are exact, and what it leaves over as a double.
+
+    The decimal part holds up to 12 fraction digits of a value below 10^15.  It
+    leaves nothing over for values as tests record them.
+    """
+    part = F.coalesce(F.when(F.abs(c) < DECIMAL_LIMIT, c).cast(DECIMAL), F.lit(0).cast(DECIMAL))
+    return part, c - part.cast("string").cast("double")
+
+
+def whole_sum(exact: Column, rest: Column) -> Column:
+    """The sum of values from the sums of both parts."""
+    return exact.cast("string").cast("double") + rest
+
+
 def exact_mean(c: Column) -> Column:
     """Mean of the non-null values; null when there are none.
 
-    Every value is split in two.  Its decimal part, up to 12 fraction digits of
-    a value below 10^15, is summed exactly, so the sum does not depend on how
-    rows are partitioned.  What that part leaves over, nothing for values as
-    tests record them, is summed as a double; values of any size count in full.
+    The sum does not depend on how rows are partitioned, and values of any size
+    count in full.
     """
-    part = F.coalesce(F.when(F.abs(c) < DECIMAL_LIMIT, c).cast(DECIMAL), F.lit(0).cast(DECIMAL))
-    total = F.sum(part).cast("string").cast("double") + F.sum(c - part.cast("string").cast("double"))
-    return F.try_divide(total, F.count(c).cast("double"))
+    exact, rest = split_exactly(c)
+    return F.try_divide(whole_sum(F.sum(exact), F.sum(rest)), F.count(c).cast("double"))

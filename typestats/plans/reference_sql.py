@@ -603,7 +603,29 @@ spans AS (
 ended AS (SELECT *, max(e) OVER (PARTITION BY user_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start FROM spans)
 SELECT user_id, gap_start, s AS gap_end FROM ended WHERE s > gap_start"""
 
+REPORT_OVER_TIME = _with(_parsed(), _merged()) + """,
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" NULLS FIRST, "_id" NULLS FIRST) AS p FROM merged),
+seen AS (
+  SELECT *, avg(wpm) OVER w AS mean_wpm, max(wpm) OVER w AS best_wpm, min(wpm) OVER w AS worst_wpm,
+    arg_max(p, (wpm, -p)) FILTER (wpm IS NOT NULL) OVER w AS best_p, arg_min(p, (wpm, p)) FILTER (wpm IS NOT NULL) OVER w AS worst_p,
+    sum(coalesce("restartCount", 0)) OVER w / count(*) OVER w AS restart_rate
+  FROM placed WINDOW w AS (PARTITION BY user_id ORDER BY p ROWS BETWEEN 999 PRECEDING AND CURRENT ROW))
+SELECT "_id", user_id, "timestamp", p AS total_rows, mean_wpm, best_wpm, p - best_p AS best_index, worst_wpm, p - worst_p AS worst_index, restart_rate
+FROM seen"""
+
+TAG_EFFECT = _with(_parsed(), _merged()) + f""",
+rated AS (SELECT "_id", user_id, ({_KINDS}) AS kind, wpm, list_distinct(string_split(tags, '#')) AS tags FROM merged WHERE wpm IS NOT NULL),
+tagged AS (SELECT * FROM (SELECT "_id", user_id, kind, wpm, unnest(tags) AS tag FROM rated) WHERE tag <> ''),
+matched AS (
+  SELECT t.user_id, t.tag, t."_id", t.wpm, avg(o.wpm) AS usual
+  FROM tagged t LEFT JOIN rated o ON o.user_id = t.user_id AND o.kind IS NOT DISTINCT FROM t.kind AND NOT coalesce(list_contains(o.tags, t.tag), false)
+  GROUP BY ALL)
+SELECT user_id, tag, count(*) AS tests, count(usual) AS matched_tests, avg(wpm) FILTER (usual IS NOT NULL) AS tagged_wpm, avg(usual) AS untagged_wpm
+FROM matched GROUP BY user_id, tag"""
+
 ORACLES: dict[str, str] = {
+    "report_over_time": REPORT_OVER_TIME,
+    "tag_effect": TAG_EFFECT,
     "rebuild_archive": REBUILD_ARCHIVE,
     "archive_audit": ARCHIVE_AUDIT,
     "deletable_exports": DELETABLE_EXPORTS,
