@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from typestats.llm.language import score
 from typestats.llm.mixing import in_mixed_order, mix, schedule
-from typestats.llm.packing import END_ID, WINDOW, pack
+from typestats.llm.packing import END_ID, WINDOW, WindowPacker, pack
 from typestats.llm.quality import drop_low_quality, judge
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,6 +50,14 @@ def test_packing_keeps_every_token_once(docs, no_docs, odd_rows, tokenizer_file)
     assert pack(no_docs, tokenizer_file).count() == 0
 
 
+def test_a_source_of_hardly_any_weight_is_packed_at_once():
+    packer = WindowPacker({1: 1 - 1e-10, 2: 1e-10}, {}, 0)
+    packer.add(1, 10, 0, 3000, np.zeros(3000, np.uint32))
+    packer.add(2, 20, 0, 1000, np.zeros(1000, np.uint32))
+    packer.run(drain=True)
+    assert packer.take(finished_only=False).to_pandas().groupby("doc_id")["length"].sum().to_dict() == {10: 3000, 20: 1000}
+
+
 def test_packing_keeps_the_weights_of_sources_apart(spark, no_docs, tokenizer_file):
     # Hashed into 1024 queues, some of these sources would share one.
     names = [f"source {i}" for i in range(200)]

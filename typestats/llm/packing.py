@@ -17,6 +17,7 @@ documents of their own.  An empty table gives no sequences.
 
 from __future__ import annotations
 
+import math
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -82,14 +83,20 @@ class WindowPacker:
     def run(self, drain: bool) -> None:
         """Play rounds until a source has run dry or, to drain, until all queues are empty."""
         while any(self.waiting.values()) and (drain or self._on_target()):
+            rounds = self._idle_rounds() if drain else 1
             for queue, quantum in self.quanta.items():
-                self.credit[queue] += quantum
+                self.credit[queue] += quantum * rounds
                 waiting = self.waiting[queue]
                 while waiting and self.credit[queue] >= (size := min(PACKET, len(waiting[0][3]))):
                     size = max(size, min(int(self.credit[queue]), len(waiting[0][3])))
                     self.credit[queue] -= size
                     self._send(queue, size)
 
+    def _idle_rounds(self) -> int:
+        """Rounds until some queue can send again, so that those in between need not be played one by one."""
+        missing = ((min(PACKET, len(w[0][3])) - self.credit[q]) / self.quanta[q] for q, w in self.waiting.items() if w)
+        return max(1, math.ceil(min(missing)))
+
     def _on_target(self) -> bool:
         return all(waiting or self.credit[q] <= SLACK for q, waiting in self.waiting.items())
 
