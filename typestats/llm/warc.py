@@ -160,11 +160,19 @@ def with_revisits(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Dat
     return records.join(first, "digest", "left").select("file", "place", refers.alias("refers_to"))
 
 
+def _by_file(rows: DataFrame) -> DataFrame:
+    """Rows dealt by file to as many tasks as there are files.
+
+    The rows are small and the files behind them large, so Spark may not choose the number by the rows' size.
+    """
+    return rows.repartition(max(1, rows.select("file").distinct().count()), "file")
+
+
 def normalise(records: DataFrame) -> DataFrame:
     """Rewrite each archive named in `records` with a member per record and an index file beside it.
 
     `records` has file, place (0 for a file's first record) and refers_to.
-    Returns the index: file, offset and length of every member.
+    Returns the index: file, offset and length of every member.  Each archive has a task of its own.
     """
     schema = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 
@@ -186,7 +194,7 @@ def normalise(records: DataFrame) -> DataFrame:
                 out.write("".join(f"{x['offset']}\t{x['length']}\n" for x in index).encode())
             yield pa.RecordBatch.from_pylist(index, schema)
 
-    placed = records.repartition("file").sortWithinPartitions("file", "place")
+    placed = _by_file(records).sortWithinPartitions("file", "place")
     return placed.mapInArrow(rewrite, "file string, offset long, length long")
 
 
@@ -221,7 +229,8 @@ def read_members(index: DataFrame) -> DataFrame:
                             rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return index.mapInArrow(read, "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
+    placed = _by_file(index).sortWithinPartitions("file", "offset")
+    return placed.mapInArrow(read, "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
