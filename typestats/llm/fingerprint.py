@@ -3,7 +3,8 @@
 The hash of bytes b0..bn is b0*R^n + ... + bn modulo a prime, so that
 hash(left + right) = hash(left) * R^len(right) + hash(right).  A long text is
 cut into chunks whose hashes are found at once as one matrix product and then
-combined with that rule.
+combined with that rule.  Texts of any length are hashed in pieces of 1 MB, which
+combine in the same way, so memory does not grow with the text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 PRIMES = (2147483647, 2147483629)
 BASES = (1000003, 998244353)
 CHUNK = 1024
+PIECE = 1 << 20
 
 
 @cache
@@ -38,10 +40,15 @@ def combine(left: tuple[int, int], right: tuple[int, int], right_length: int) ->
 
 def fingerprint(data: bytes | memoryview | np.ndarray) -> tuple[int, int]:
     """Both hashes of a byte string.  Strings of unequal length can agree; compare lengths as well."""
-    raw = np.frombuffer(data, dtype=np.uint8)
+    raw, whole = np.frombuffer(data, dtype=np.uint8), (0, 0)
+    for at in range(0, len(raw), PIECE):
+        piece = raw[at : at + PIECE]
+        whole = combine(whole, _piece_hashes(piece), len(piece))
+    return whole
+
+
+def _piece_hashes(raw: np.ndarray) -> tuple[int, int]:
     n_chunks = -(-len(raw) // CHUNK)
-    if n_chunks == 0:
-        return 0, 0
     padded = np.zeros(n_chunks * CHUNK, dtype=np.float64)
     padded[len(padded) - len(raw) :] = raw  # leading zeros add nothing to the sum
     sums = (padded.reshape(n_chunks, CHUNK) @ _chunk_weights()).astype(np.int64)
