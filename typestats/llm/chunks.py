@@ -11,7 +11,8 @@ Each task looks for repeats among its own chunks first and sends every digest on
 once, so a passage in a third of all documents does not gather in one task.
 
 Defined results: a null text is empty.  Rows that repeat a doc_id with the same
-text are one document.  A null doc_id comes before any number.  An empty table
+text are one document; with different texts they are documents of their own.  A
+null doc_id comes before any number.  An empty table
 gives an empty result.
 """
 
@@ -31,6 +32,7 @@ from typestats.llm.tables import documents, id_and_text
 WINDOW = 16
 CUT_BITS = 5
 MIN_REPEAT_BYTES = 128
+PORTION_CHUNKS = 1_000_000  # that a task compares at a time
 GEAR = (BYTE_CODES >> np.uint64(48)).astype(np.uint16)
 
 
@@ -56,27 +58,36 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of a partition; a digest's first one carries it, the others are marked as repeats at once."""
-    parts: list[tuple[np.ndarray, ...]] = []
+    """Chunks of a partition, in portions of bounded size."""
+    parts, held = [], 0
     for batch in batches:
         ids, known = batch.column("doc_id").fill_null(0).to_numpy(), batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        contents = batch.column("content").to_numpy()
         for row, data, offsets in text_slices(batch.column("text")):
             if not len(data):
                 continue
             ends = chunk_ends(data, offsets)
             starts = np.concatenate([[0], ends[:-1]])
             text = np.searchsorted(offsets, starts, "right") - 1
-            digests = hash_pieces(data, starts, ends).view(np.int64)
-            parts.append((digests, known[row + text], ids[row + text], starts - offsets[text], (ends - starts)))
-    if not parts:
-        return
-    digest, known, doc_id, start, length = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.lexsort((start, doc_id, known, digest))
-    digest, known, doc_id, start, length = (x[order] for x in (digest, known, doc_id, start, length))
+            digests, of = hash_pieces(data, starts, ends).view(np.int64), row + text
+            parts.append((digests, known[of], ids[of], contents[of], starts - offsets[text], ends - starts))
+            held += len(starts)
+            if held >= PORTION_CHUNKS:
+                yield from _marked(parts)
+                parts, held = [], 0
+    if parts:
+        yield from _marked(parts)
+
+
+def _marked(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Chunks of a portion; a digest's first one carries it, the others are marked as repeats at once."""
+    digest, known, doc_id, content, start, length = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.lexsort((start, content, doc_id, known, digest))
+    digest, known, doc_id, content, start, length = (x[order] for x in (digest, known, doc_id, content, start, length))
     same = np.zeros(len(digest), bool)
     same[1:] = digest[1:] == digest[:-1]
     first = np.maximum.accumulate(np.where(same, 0, np.arange(len(digest))))
-    repeat = (doc_id != doc_id[first]) | (start != start[first]) | (known != known[first])
+    repeat = np.any([x != x[first] for x in (doc_id, content, start, known)], axis=0)
     # A repeat needs no comparison any more; a key of its own spreads these rows evenly.
     key = np.where(repeat, mixed((doc_id * 1_000_003 + start).view(np.uint64)).view(np.int64), digest)
     for at in range(0, len(key), 100_000):
@@ -86,16 +97,22 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "key": key[part],
                 "repeat": pa.array(repeat[part]),
                 "doc_id": pa.array(doc_id[part], mask=~known[part]),
+                "content": content[part],
                 "start": start[part],
                 "length": length[part],
             }
         )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Id and text of every document, with a hash that tells texts of one doc_id apart."""
+    return id_and_text(docs).withColumn("content", F.xxhash64("text"))
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
-    """Byte spans of repeated passages, for every document that has any."""
-    chunks = id_and_text(docs).mapInArrow(_chunks, "key long, repeat boolean, doc_id long, start long, length long")
-    rank = F.rank().over(Window.partitionBy("key", "repeat").orderBy("doc_id", "start"))
+    """Byte spans of repeated passages, for every text (doc_id, content) that has any."""
+    chunks = _texts(docs).mapInArrow(_chunks, "key long, repeat boolean, doc_id long, content long, start long, length long")
+    rank = F.rank().over(Window.partitionBy("key", "repeat").orderBy("doc_id", "content", "start"))
     repeats = chunks.withColumn("rank", rank).where("repeat or rank > 1")
     empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
 
@@ -108,10 +125,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
         )
 
     return (
-        repeats.groupBy("doc_id")
+        repeats.groupBy("doc_id", "content")
         .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("chunks"))
-        .select("doc_id", F.aggregate("chunks", empty, join).alias("spans"))
-        .select("doc_id", F.filter("spans", lambda s: s["end"] - s["start"] >= min_bytes).alias("spans"))
+        .select("doc_id", "content", F.aggregate("chunks", empty, join).alias("spans"))
+        .select("doc_id", "content", F.filter("spans", lambda s: s["end"] - s["start"] >= min_bytes).alias("spans"))
         .where(F.size("spans") > 0)
     )
 
@@ -131,9 +148,9 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
     """One row per document: its text without repeated passages, and the spans taken out."""
-    texts = id_and_text(docs)
-    spans = repeated_spans(docs, min_bytes).withColumnRenamed("doc_id", "of")
-    joined = texts.join(spans, texts["doc_id"].eqNullSafe(spans["of"]), "left")
+    texts = _texts(docs)
+    spans = repeated_spans(docs, min_bytes).withColumnsRenamed({"doc_id": "of", "content": "of_content"})
+    joined = texts.join(spans, texts["doc_id"].eqNullSafe(spans["of"]) & (texts["content"] == spans["of_content"]), "left")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return joined.select(
         "doc_id",
