@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from typestats.llm.chunks import drop_repeated_passages
 from typestats.llm.exact import drop_exact_copies, exact_groups
-from typestats.llm.fingerprint import combine, fingerprint
-from typestats.llm.neardup import drop_near_copies, near_duplicates
+from typestats.llm.fingerprint import PIECE, combine, fingerprint
+from typestats.llm.neardup import drop_near_copies, linked_rows, near_duplicates
 from typestats.llm.passages import remove_repeated_passages
 
 
@@ -46,6 +48,52 @@ def test_fingerprints_combine():
         assert combine(fingerprint(data[:cut]), fingerprint(data[cut:]), len(data) - cut) == fingerprint(data)
 
 
+def test_long_texts_are_hashed_in_pieces():
+    data = np.random.default_rng(3).bytes(2 * PIECE + 77)
+    text = data + bytes(40 * PIECE)
+    tracemalloc.start()
+    whole = fingerprint(text)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 16 * PIECE
+    value = 0
+    for byte in data[: 3 * 1024]:
+        value = (value * 1000003 + byte) % 2147483647
+    assert fingerprint(data[: 3 * 1024])[0] == value
+    assert whole == combine(fingerprint(data), (0, 0), 40 * PIECE)
+
+
+def _joined(n, links):
+    """For each row the first row that links lead to."""
+    group = list(range(n))
+    for a, b in links:
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = [new if g == old else g for g in group]
+    return group
+
+
+def test_comparing_rarest_shingles_loses_no_link():
+    pick = np.random.default_rng(1)
+    for _ in range(60):
+        bases = [pick.choice(60, pick.integers(1, 30), replace=False) for _ in range(4)]
+        sets = []
+        for _ in range(12):
+            numbers = bases[pick.integers(4)].copy()
+            changed = pick.random(len(numbers)) < pick.choice([0, 0.05, 0.12, 0.3])
+            numbers[changed] = pick.integers(60, 99, changed.sum())
+            sets.append(np.unique(numbers).astype(np.uint64))
+        for apart in (None, pick.integers(0, 2, 12)):
+            for percent in (50, 80, 100):
+                links = [
+                    (a, b)
+                    for a in range(12)
+                    for b in range(a)
+                    if (apart is None or apart[a] != apart[b])
+                    and 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))
+                ]
+                assert _joined(12, linked_rows(sets, apart, percent)) == _joined(12, links)
+
+
 def _shingles(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
@@ -117,3 +165,13 @@ def test_chunks_find_a_passage_wherever_it_stands(spark, docs, no_docs, odd_rows
     assert by_id[12]["n_removed"] == 0 and by_id[4]["n_removed"] == 0
     assert by_id[5]["n_removed"] > 300  # both times, after a different start
     assert drop_repeated_passages(no_docs).count() == 0
+
+
+def test_texts_of_one_doc_id_keep_what_only_they_hold(spark, no_docs, odd_rows):
+    shared, one, other = odd_rows[0][1], odd_rows[3][1], odd_rows[-1][1]
+    texts = [(1, shared), (2, other), (2, one + shared), (2, one + shared), (None, one[:90])]
+    found = drop_repeated_passages(spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts], no_docs.schema)).collect()
+    kept = Counter((r["doc_id"], r["text"]) for r in found)
+    assert kept[1, shared] == 1 and kept[2, other] == 1 and kept[None, one[:90]] == 1
+    (cut,) = [text for (_, text), n in kept.items() if n == 2]
+    assert cut.startswith(one) and len(cut) < len(one) + 200

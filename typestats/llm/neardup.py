@@ -6,7 +6,8 @@ Two texts of similarity 0.8 share a key with a probability above 0.9998.
 
 Texts that share keys, directly or through others, form families.  Only their
 texts are read again, and each family is compared on its full sets, in blocks that
-bound the memory of a task.  Equal sets are compared once for all their documents.
+bound the memory of a task.  In a block, only texts that share one of their rarest
+shingles are compared.  Equal sets are compared once for all their documents.
 
 Defined results: a text without words, or null, has an empty set and no links.  A
 row without doc_id has no links either.  Rows that repeat a doc_id share its
@@ -87,24 +88,45 @@ def _families(sets: DataFrame) -> DataFrame:
 
 
 def linked_rows(sets: list[np.ndarray], apart: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
-    """Links that join the rows whose sets are similar enough; `apart` numbers blocks to compare with each other only."""
+    """Links that join the rows whose sets are similar enough; `apart` numbers blocks to compare with each other only.
+
+    Only rows that share one of their rarest shingles are compared.  Of n shingles
+    a similar set must hold `percent` in a hundred, so it holds one of the rarest
+    n - n * percent / 100 + 1 as well, and that one is among its own rarest.
+    """
     sizes = np.array([len(s) for s in sets])
-    ends = np.cumsum(sizes)
-    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(flat.max() + 1, bool)
-    group, links = np.arange(len(sets)), []
+    starts = np.cumsum(sizes) - sizes
+    _, flat, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(counts), np.int64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    of_row = np.repeat(np.arange(len(sets)), sizes)
+    flat = rarity[flat]
+    flat = flat[np.lexsort((flat, of_row))]  # each row's shingles, rarest first
+    rare = np.arange(len(flat)) - starts[of_row] < (sizes - -(-sizes * percent // 100) + 1)[of_row]
+    order = np.argsort(flat[rare], kind="stable")
+    holders, bounds = of_row[rare][order], np.searchsorted(flat[rare][order], np.arange(len(counts) + 1))
+    marked, group, links = np.zeros(len(counts), bool), np.arange(len(sets)), []
+    members = [[row] for row in range(len(sets))]
+    shared = np.diff(bounds) > 1
     for row in range(len(sets) - 1):
-        own = flat[ends[row] - sizes[row] : ends[row]]
+        own = flat[starts[row] : starts[row] + sizes[row]]
+        rarest = own[: sizes[row] - -(-sizes[row] * percent // 100) + 1]
+        near = [holders[bounds[s] : bounds[s + 1]] for s in rarest[shared[rarest]]]
+        if not near:
+            continue
+        near = np.concatenate(near)
+        near = near[(near > row) & (group[near] != group[row])]
+        if apart is not None:
+            near = near[apart[near] != apart[row]]
         marked[own] = True
-        common = np.add.reduceat(marked[flat[ends[row] :]], ends[row:-1] - ends[row], dtype=np.int64)
+        for other in np.unique(near).tolist():
+            common = np.count_nonzero(marked[flat[starts[other] : starts[other] + sizes[other]]])
+            if group[other] != group[row] and 100 * common >= percent * (sizes[row] + sizes[other] - common):
+                links.append((row, other))
+                small, large = sorted((group[row], group[other]), key=lambda g: len(members[g]))
+                group[members[small]] = large
+                members[large] += members[small]
         marked[own] = False
-        similar = 100 * common >= percent * (sizes[row] + sizes[row + 1 :] - common)
-        if apart is not None:
-            similar &= apart[row + 1 :] != apart[row]
-        for other in np.flatnonzero(similar) + row + 1:
-            if group[other] != group[row]:
-                links.append((row, int(other)))
-                group[group == group[other]] = group[row]
     return links
 
 
