@@ -150,7 +150,7 @@ def _marked(phrases: DataFrame) -> np.ndarray:
     slot = F.shiftrightunsigned("key", 64 - SLOT_BITS) + 1
     maps = phrases.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     found = np.zeros((1 << SLOT_BITS) // 32768 * 4096, np.uint8)
-    for row in maps.toLocalIterator():
+    for row in maps.collect():  # 2 MB at most
         found[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], np.uint8)
     return np.unpackbits(found, bitorder="little").view(bool)
 
