@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from typestats.llm import recurrent
 from typestats.llm.language import score
 from typestats.llm.mixing import in_mixed_order, mix, schedule
 from typestats.llm.packing import END_ID, WINDOW, WindowPacker, pack
@@ -145,6 +147,31 @@ def test_language_model_counts_and_learns(spark, no_docs, odd_rows):
     assert score(no_docs, F.lit(True)).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words_with_one_beginning(spark, no_docs):
+    cycle = ["that", "the", "this", "those"]  # made-up texts whose words all belong to one class
+    ordered = [(i, " ".join(cycle[(i + k) % 4] for k in range(400)), None, "s", 1) for i in range(600)]
+    mixed = [(1000 + i, " ".join(random.Random(i).sample(cycle * 100, 400)), None, "s", 1) for i in range(5)]
+    found = score(spark.createDataFrame(ordered + mixed, no_docs.schema), F.col("doc_id") >= 590).where("held_out").collect()
+    per_text = {r["doc_id"]: r["score"] for r in found}
+    assert min(s for i, s in per_text.items() if i < 1000) > 0.8 * max(s for i, s in per_text.items() if i >= 1000)
+
+
+def test_gradients_of_the_network():
+    random_state = np.random.default_rng(3)
+    weights = recurrent.first_weights(np.zeros(3), np.zeros((3, recurrent.PLACES)))
+    weights = {name: value.astype(np.float64) for name, value in weights.items()}
+    text = random_state.integers(0, 3 * recurrent.PLACES, 12)
+    gradients, _ = recurrent._gradients(weights, np.zeros((1, recurrent.UNITS)), [text[i : i + 1] for i in range(12)])
+    for name, value in weights.items():
+        for place in random_state.integers(0, value.size, 6):
+            sides = []
+            for step in (1e-2, -1e-2):
+                moved = weights | {name: value.copy()}
+                moved[name].flat[place] += step
+                sides.append(recurrent.log_likelihood(moved, [text])[0])
+            assert abs(gradients[name].flat[place] + (sides[0] - sides[1]) / 2e-2 / 12) < 1e-4
+
+
 def _counts(text):
     words = WORD.findall(text or "")
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]

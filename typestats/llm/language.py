@@ -1,11 +1,12 @@
 """Log-likelihood of whole documents under a class-factored recurrent language model.
 
-A word's probability is that of its class, given all words before it, times that of
-the word within its class.  Classes are the most frequent two-byte beginnings of
-words, so also an unseen word has one; word frequencies come from counts over all
-training documents.  The recurrent network predicts classes.  It starts from one
-task's pass over a bounded number of documents, then every partition trains it
-further on all its training documents, and the mean of the results is the model.
+A word's probability is that of its class times that of the word within its class.
+Classes are the most frequent two-byte beginnings of words, so also an unseen word has
+one.  A recurrent network gives the chances of the classes, and of the most frequent
+words in each, from all words before.  What it leaves to the rare words
+of a class is shared by their frequency in all training documents.  The network starts
+from one task's pass over a bounded number of documents, then every partition trains
+it further on all its training documents, and the mean of the results is the model.
 
 The most frequent words travel with the tasks in a table of fixed size; other
 words are looked up with a join, each partition's and not each document's words
@@ -34,6 +35,8 @@ from typestats.llm.tables import documents, written
 
 BEGINNINGS = 63  # classes of their own; one more for other words, and the end of a text
 END_CLASS = BEGINNINGS + 1
+REST = recurrent.PLACES - 1  # the place that all rare words of a class share
+NO_WORD = -1e9  # logarithm of the share of a place that no word has
 END_WORD = 1
 END_BEGINNING = -1
 FIRST_TEXTS = 1000
@@ -47,9 +50,12 @@ class Vocabulary:
     tokens: int
     words: int
     class_of: np.ndarray  # by the first two bytes
-    log_mass: np.ndarray  # log10 of all counts plus one in a class, and one for an unseen word
+    log_shares: np.ndarray  # natural logarithms of the classes' shares, and of the places' in each class
+    log_place_shares: np.ndarray
+    log_mass: np.ndarray  # by code: log10 of the sum of its words' counts, each plus one
     table_words: np.ndarray  # the most frequent word of each slot
     table_counts: np.ndarray
+    table_places: np.ndarray  # its place within its class
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -87,36 +93,65 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     class_of = np.full(65536, BEGINNINGS)
     real = beginning >= 0
     class_of[beginning[real][np.lexsort((beginning[real], -n[real]))][:BEGINNINGS]] = np.arange(min(BEGINNINGS, real.sum()))
-    mass = np.ones(END_CLASS + 1)
+    mass = np.ones(END_CLASS + 1)  # an unseen word counts as one
     np.add.at(mass, np.where(real, class_of[beginning], END_CLASS), n + distinct)
 
     slot = F.shiftrightunsigned("word", 64 - TABLE_BITS)
-    top = counts.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "word")).alias("top")).select("slot", "top.*").toArrow()
+    top = (
+        counts.groupBy(slot.alias("slot"))
+        .agg(F.max(F.struct("n", "word", "beginning")).alias("top"))
+        .select("slot", "top.*")
+        .toArrow()
+    )
+    slots, word, count, begun = (top.column(c).to_numpy() for c in ("slot", "word", "n", "beginning"))
     table_words, table_counts = np.zeros(2**TABLE_BITS, np.int64), np.full(2**TABLE_BITS, -1)
-    slots = top.column("slot").to_numpy()
-    table_words[slots], table_counts[slots] = top.column("word").to_numpy(), top.column("n").to_numpy()
-    return Vocabulary(int(n.sum()), int(distinct.sum()), class_of, np.log10(mass), table_words, table_counts)
+    table_words[slots], table_counts[slots] = word, count
+
+    # The most frequent words of each class take its first places, the others share the last one.
+    classes = np.where(begun >= 0, class_of[begun], END_CLASS)
+    order = np.lexsort((word, -count, classes))
+    ranks = np.arange(len(order)) - np.searchsorted(classes[order], classes[order])
+    chosen = order[ranks < REST]
+    table_places = np.full(2**TABLE_BITS, REST)
+    table_places[slots[chosen]] = ranks[ranks < REST]
+    place_mass = np.zeros((END_CLASS + 1, recurrent.PLACES))
+    place_mass[classes[chosen], ranks[ranks < REST]] = count[chosen] + 1
+    place_mass[:, REST] = mass - place_mass.sum(axis=1)
+    place_mass[END_CLASS] = np.eye(recurrent.PLACES)[0] * (n[~real].sum() + 1)
+    return Vocabulary(
+        int(n.sum()),
+        int(distinct.sum()),
+        class_of,
+        np.log(mass / mass.sum()),
+        np.where(place_mass > 0, np.log(np.maximum(place_mass, 1) / mass[:, None]), NO_WORD),
+        np.log10(np.maximum(place_mass, 1)).ravel(),
+        table_words,
+        table_counts,
+        table_places,
+    )
 
 
-def _class_texts(batch: pa.RecordBatch, class_of: np.ndarray) -> list[np.ndarray]:
+def _codes(batch: pa.RecordBatch, vocabulary: Vocabulary) -> list[np.ndarray]:
+    """Class and place of all words of each text, and of its end."""
     out = []
-    for _, _, beginning, firsts in _texts(batch):
-        classes = class_of[beginning]
-        out += [np.append(classes[a:b], END_CLASS) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+    for _, hashes, beginning, firsts in _texts(batch):
+        slots = hashes.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
+        places = np.where(vocabulary.table_words[slots] == hashes, vocabulary.table_places[slots], REST)
+        codes = vocabulary.class_of[beginning] * recurrent.PLACES + places
+        out += [np.append(codes[a:b], END_CLASS * recurrent.PLACES) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
     return out
 
 
 def fit(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights of the network after one pass over all training documents."""
-    class_of, classes = vocabulary.class_of, END_CLASS + 1
-    shares = vocabulary.log_mass * np.log(10)
+    classes = END_CLASS + 1
 
     def trainer(start: np.ndarray):
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, tokens = recurrent.unflat(start, classes), 0
             for batch in batches:
                 if batch.num_rows:
-                    sample = _class_texts(batch, class_of)
+                    sample = _codes(batch, vocabulary)
                     weights, tokens = recurrent.train(weights, sample), tokens + sum(map(len, sample))
             if tokens:
                 vector = recurrent.flat(weights).astype(np.float64)
@@ -124,7 +159,7 @@ def fit(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
         return train
 
-    weights = recurrent.flat(recurrent.first_weights(shares - np.log(np.exp(shares).sum())))
+    weights = recurrent.flat(recurrent.first_weights(vocabulary.log_shares, vocabulary.log_place_shares))
     learn = texts.where("not held_out")
     for part in (learn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_TEXTS).coalesce(1), learn):
         trained = part.select("text").mapInArrow(trainer(weights), "place long, value double, tokens long")
@@ -148,7 +183,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            texts = _class_texts(batch, vocabulary.class_of)
+            texts = _codes(batch, vocabulary)
             history = recurrent.log_likelihood(weights, texts) / np.log(10)
             history -= [vocabulary.log_mass[t].sum() for t in texts]
             known, frequent, others = [], [], []
