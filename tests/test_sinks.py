@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from typestats.session import tune
 from typestats.sources.sinks import write_lines_per_user, write_text_files
 from typestats.sources.textfiles import read_numbered_lines
 
@@ -28,3 +29,11 @@ def test_lines_per_user_read_back(spark, out_dir):
     back = read_numbered_lines(spark, f"{out_dir}/users", "*.txt")
     got = {(int(r["path"].split("user_id=")[1].split("/")[0]), r["line_no"], int(r["line"])) for r in back.collect()}
     assert got == {(i % 400, i // 400, i) for i in range(2000)}
+
+
+def test_a_task_reads_many_small_files(spark, out_dir):
+    tune(spark)
+    lines = spark.range(300).select(F.format_string("%d/results.csv", "id").alias("name"), "id", F.lit("x").alias("text"))
+    write_text_files(lines, out_dir, F.col("name"), ["id"])
+    assert spark.read.option("recursiveFileLookup", True).text(out_dir).rdd.getNumPartitions() <= 5
+    assert read_numbered_lines(spark, out_dir, "results*.csv").count() == 300
