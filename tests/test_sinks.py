@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from typestats.plans import jobs
 from typestats.session import tune
 from typestats.sources.sinks import write_lines_per_user, write_text_files
 from typestats.sources.textfiles import read_numbered_lines
@@ -37,3 +38,8 @@ def test_a_task_reads_many_small_files(spark, out_dir):
     write_text_files(lines, out_dir, F.col("name"), ["id"])
     assert spark.read.option("recursiveFileLookup", True).text(out_dir).rdd.getNumPartitions() <= 5
     assert read_numbered_lines(spark, out_dir, "results*.csv").count() == 300
+
+
+def test_written_archive_is_read_back_from_its_files_once(spark, tables_dir):
+    back = jobs.archive_as_export_csv(spark, tables_dir)
+    assert all(file.endswith(".parquet") for file in back.inputFiles())
