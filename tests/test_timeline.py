@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from typestats.operators.merge import compare_versions, to_history_columns, trial_merges
+from typestats.operators.merge import compare_versions, merge_counting_changes, merge_history, to_history_columns, trial_merges
 from typestats.operators.outliers import suspect_results
 from typestats.operators.standings import user_standings
 from typestats.operators.timeline import practice_sessions, uncovered_time
@@ -76,3 +77,15 @@ def test_trial_merges(spark):
     missing = [F.lit(None).cast("bigint" if c == USER else STORAGE_TYPES[c]).alias(c) for c in HISTORY_COLUMNS if c not in schema]
     found = trial_merges(archive, spark.createDataFrame(rows, schema).select("*", *missing))
     assert {tuple(r) for r in found.collect()} == {("same", 1, 0, 0), ("faster", 2, 0, 1), ("tagged", 1, 0, 1), ("new", 2, 2, 0)}
+
+
+def test_merge_counts_its_changes_in_the_same_pass(spark):
+    row = "_id string, wpm double, acc double, quoteLength long, timestamp long, user_id long"
+    old = [("a", 80.0, None, None, 1000, 1), ("b", 70.0, 9.0, None, 2000, 1), ("c", 60.0, 9.0, None, 3000, 1)]
+    new = [("a", 80.0, 9.0, -1, 1000, 1), ("b", 10.0, None, -1, 2000, 1), ("d", 50.0, 9.0, 5, 4000, 1), ("d", 50.0, 9.0, 5, 4000, 1)]
+    saved, arrived = merge_history(spark.createDataFrame(old, row), None), spark.createDataFrame(new, row)
+    changes = Observation()
+    got = merge_counting_changes(saved, arrived, changes)
+    want = merge_history(saved, arrived)
+    assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
+    assert changes.get == {"new_tests": 1, "changed_tests": 1, "total_tests": 4}
