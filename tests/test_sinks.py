@@ -32,6 +32,19 @@ def test_lines_per_user_read_back(spark, out_dir):
     assert got == {(i % 400, i // 400, i) for i in range(2000)}
 
 
+def test_many_small_files_are_written_by_many_tasks(spark, out_dir):
+    lines = spark.range(0, 400, 1, 1).select(F.format_string("%d.txt", "id").alias("name"), "id", F.lit("x").alias("text"))
+    spark.sparkContext.setJobGroup(out_dir, "writing")
+    try:
+        write_text_files(lines, out_dir, F.col("name"), ["id"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(out_dir) for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == 4
+    assert len(os.listdir(out_dir)) >= 401
+
+
 def test_a_task_reads_many_small_files(spark, out_dir):
     tune(spark)
     lines = spark.range(300).select(F.format_string("%d/results.csv", "id").alias("name"), "id", F.lit("x").alias("text"))
