@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from typestats.operators.merge import compare_versions, merge_counting_changes, merge_history, to_history_columns, trial_merges
+from typestats.operators.merge import compare_versions, merge_counting_changes, merge_history, merge_into_merged, to_history_columns, trial_merges
 from typestats.operators.outliers import suspect_results
 from typestats.operators.standings import user_standings
 from typestats.operators.timeline import practice_sessions, uncovered_time
@@ -89,3 +89,14 @@ def test_merge_counts_its_changes_in_the_same_pass(spark):
     want = merge_history(saved, arrived)
     assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
     assert changes.get == {"new_tests": 1, "changed_tests": 1, "total_tests": 4}
+
+
+def test_a_merged_archive_is_shuffled_once_and_not_grouped_again(spark):
+    row = "_id string, wpm double, tags string, timestamp long, user_id long"
+    saved = merge_history(spark.createDataFrame([("a", 80.0, None, 1000, 1), (None, 70.0, "x", 2000, 1), ("c", float("nan"), "y", None, 1)], row), None)
+    arrived = spark.createDataFrame([(None, 75.0, "b", 2400, 2), ("c", 1.0, "z", 3000, 1), ("d", None, None, None, 1), ("d", 5.0, None, None, 1)], row)
+    got = merge_into_merged(saved, arrived)
+    assert sorted(map(str, got.collect())) == sorted(map(str, merge_history(saved, arrived).collect()))
+    kept = saved.select("*").localCheckpoint()
+    plan = merge_into_merged(kept, arrived)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1  # the export rows alone
