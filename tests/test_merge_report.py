@@ -133,3 +133,9 @@ def test_parse_rules(spark, broadcast_limit):
     assert ("/f/a.csv", 2) not in parsed
     b = parsed[("/f/b.csv", 1)]
     assert (b["_id"], b["wpm"], b["reason"]) == ("b2", 70.25, None)
+
+
+def test_a_leaderboard_shuffles_the_history_once(spark):
+    history = spark.range(100).selectExpr("string(id) _id", "id % 3 user_id", "id timestamp", "double(id % 7) wpm", "0L restartCount")
+    plan = report.leaderboard(history)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
