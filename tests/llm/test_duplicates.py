@@ -8,13 +8,14 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from typestats.llm.chunks import drop_repeated_passages
 from typestats.llm.exact import drop_exact_copies, exact_groups
 from typestats.llm.fingerprint import PIECE, combine, fingerprint
 from typestats.llm.neardup import drop_near_copies, linked_rows, near_duplicates
-from typestats.llm.passages import remove_repeated_passages
+from typestats.llm.passages import OPEN, _packed, pack_numbers, remove_repeated_passages, unpack_numbers
 
 
 def _largest(ids):
@@ -157,6 +158,36 @@ def test_repeated_passages_are_removed_to_the_byte(docs, no_docs, odd_rows):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeats_are_found_across_tasks_and_far_doc_ids(spark, no_docs, odd_rows):
+    ids = [-(2**63), -5, 0, 7, 2**40, 2**63 - 1]
+    texts = [odd_rows[n][1] for n in (0, 3, 4, 0, 1, 4)]
+    rows = [(i, t, "en", "s", 1) for i, t in zip(ids, texts, strict=True)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, no_docs.schema).repartition(6)).collect()
+    removed = Counter((r["doc_id"], bytes(r["kept_bytes"]), sum(s["end"] - s["start"] for s in r["spans"])) for r in found)
+    assert removed == _expected_removal(rows, 50)
+
+
+def test_texts_are_shuffled_once_to_remove_passages(docs):
+    removed = remove_repeated_passages(docs)
+    removed.collect()
+    plan = removed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
+def test_blocks_take_few_bytes_on_their_way_to_other_tasks():
+    pick = np.random.default_rng(5)
+    anchor = np.sort(pick.integers(0, 2**64, 500_000, np.uint64))
+    digest = anchor >> np.uint64(50) << np.uint64(50) | pick.integers(0, 2**48, len(anchor), np.uint64)
+    packed = _packed(OPEN, anchor, digest, pick.integers(10**12, 10**12 + 50_000, len(anchor)))
+    assert packed.nbytes < 14 * len(anchor)
+
+
+def test_packed_numbers_come_back():
+    small, large = np.array([0, 3, 255, 7], np.uint64), np.array([2**64 - 1, 0, 1], np.uint64)
+    packed = pa.concat_arrays([pack_numbers(small, np.array([0, 3])), pack_numbers(large, np.array([0])), pack_numbers(small[:1], np.array([0]))])
+    assert unpack_numbers(packed, np.array([3, 1, 3, 1])).tolist() == [*small.tolist(), *large.tolist(), 0]
+
+
 def test_chunks_find_a_passage_wherever_it_stands(spark, docs, no_docs, odd_rows):
     found = drop_repeated_passages(docs).collect()
     assert len(found) == len(odd_rows)
